@@ -57,25 +57,30 @@ def start_history_ingest(
 
 
 def collection_summary(rows: DataFrame, window: str = "12 hours", grace: str = "24 hours") -> DataFrame:
-    """Per collection window: rows, distinct titles, total players and the top title (streaming or batch)."""
+    """Per collection window: rows, distinct titles, total players and the top title (streaming or batch).
+
+    Rows without a title id still advance the watermark (a filter on them
+    would be pushed below it), so they are grouped but never counted.
+    """
     w = F.window("timestamp", window)
-    valid = rows.withWatermark("timestamp", grace).where(
-        F.col("app_id").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    counted = valid.withColumn("w", w).where(F.col("landed_at") < F.col("w.end") + F.expr(f"INTERVAL {grace}"))
+    timed = rows.withWatermark("timestamp", grace).where(F.col("timestamp").isNotNull())
+    counted = timed.withColumn("w", w).where(F.col("landed_at") < F.col("w.end") + F.expr(f"INTERVAL {grace}"))
     per_title = counted.groupBy(F.col("w"), "app_id").agg(
         F.count("*").alias("rows"),
         F.sum("player_count").alias("players"),
         F.max("player_count").alias("peak"),
     )
+    valid = F.col("app_id").isNotNull()
     per_window = per_title.groupBy(F.window(F.window_time("w"), window).alias("win")).agg(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("games"),
-        F.sum("players").alias("total_players"),
-        F.max_by("app_id", F.struct(F.col("peak"), (-F.col("app_id")).alias("neg_id"))).alias("top_app_id"),
-        F.max("peak").alias("top_players"),
+        F.sum(F.when(valid, F.col("rows"))).alias("rows"),
+        F.count_if(valid).alias("games"),
+        F.sum(F.when(valid, F.col("players"))).alias("total_players"),
+        F.max_by("app_id", F.when(valid, F.struct(F.col("peak"), (-F.col("app_id")).alias("neg_id")))).alias(
+            "top_app_id"
+        ),
+        F.max(F.when(valid, F.col("peak"))).alias("top_players"),
     )
-    return per_window.select(
+    return per_window.where(F.col("rows") > 0).select(
         F.col("win.start").alias("window_start"),
         F.col("win.end").alias("window_end"),
         F.col("rows").cast("bigint"),
