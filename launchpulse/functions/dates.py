@@ -21,10 +21,28 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
+# Text shapes that can match each layout; a text of another shape cannot parse,
+# so it is not handed to the parser at all (failed parses are costly).
+_SHAPES = [
+    (r"^[A-Za-z]+ \d+, \d+$", ["MMM d, yyyy", "MMMM d, yyyy"]),
+    (r"^\d+ [A-Za-z]+, \d+$", ["d MMM, yyyy"]),
+    (r"^[A-Za-z]+ \d+$", ["MMM yyyy", "MMMM yyyy"]),
+    (r"^\d+-\d+-\d+$", ["yyyy-MM-dd"]),
+]
+
+
 def parse_release_date(col: Column | str) -> Column:
-    """Midnight of the date in free store text; NULL when no layout matches the whole text."""
+    """Midnight of the date in free store text; NULL when no layout matches the whole text.
+
+    Layouts are tried in ``RELEASE_DATE_FORMATS`` order; each text is only
+    tried against the layouts its shape allows, which gives the same result.
+    """
     text = strip_ws(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in RELEASE_DATE_FORMATS])
+    out = F.lit(None).cast("timestamp")
+    for pattern, fmts in reversed(_SHAPES):
+        parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in fmts])
+        out = F.when(text.rlike(pattern), parsed).otherwise(out)
+    return out
 
 
 FREQUENCIES = ("D", "W", "M")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Body schemas, listing only the fields that are read.
 STEAM_PLAYERS = "struct<response: struct<player_count: bigint>>"
@@ -34,14 +35,21 @@ TWITTER_MAX_SECONDS = 7 * 86400
 
 
 def latest_responses(responses: DataFrame, source: str, ok_only: bool = False) -> DataFrame:
-    """One row per (snapshot_ts, request_key) of ``source``: the one with the largest ``seq``."""
+    """One row per (snapshot_ts, request_key) of ``source``: the one with the largest ``seq``.
+
+    Keys have a handful of rows at most, so rows are exchanged by key and the
+    latest is picked after the exchange; response bodies are never sorted on
+    the scan side.
+    """
     r = responses.where(F.col("source") == source)
     if ok_only:
         r = r.where(F.col("ok"))
-    g = r.groupBy("snapshot_ts", "request_key").agg(
-        F.max_by(F.struct("ok", "body", "seq"), "seq").alias("r")
+    latest = Window.partitionBy("snapshot_ts", "request_key").orderBy(F.col("seq").desc())
+    return (
+        r.select("snapshot_ts", "request_key", "ok", "body", "seq", F.row_number().over(latest).alias("_rn"))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
-    return g.select("snapshot_ts", "request_key", "r.ok", "r.body", "r.seq")
 
 
 def _json(schema: str) -> Column:
