@@ -145,3 +145,33 @@ def test_saved_pipeline_scores_the_same(spark, trained, tmp_path):
     b = sorted(tuple(r) for r in mdl.score(back, raw).collect())
     assert a == b
     assert back.stages[1].getInputCols() == [f"{c}__z" for c in p.features]
+
+
+@pytest.mark.parametrize("accuracy", [50, 1000, 100_000])
+def test_exact_quantiles_through_sketch_brackets(spark, accuracy):
+    from launchpulse.operators.quantiles import exact_quantiles
+
+    probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    h = _history(spark).where("app_id IS NOT NULL AND timestamp IS NOT NULL")
+    got = {r["category"]: r for r in exact_quantiles(h, ["category"], "player_count", probs, names, accuracy).collect()}
+    con = oracle.duck(oracle.data_dir("sf0.01"))
+    cols = ", ".join(f"quantile_cont(player_count, {q})" for q in probs)
+    exp = con.execute(f'SELECT category, count(player_count), {cols} FROM snapshot_history WHERE app_id IS NOT NULL '
+                      f'AND "timestamp" IS NOT NULL AND player_count IS NOT NULL GROUP BY category').fetchall()
+    assert len(got) == len(exp)
+    for row in exp:
+        g = got[row[0]]
+        assert g["n"] == row[1]
+        for i, name in enumerate(names):
+            assert g[name] == pytest.approx(row[2 + i], rel=1e-9, abs=1e-9)
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    from launchpulse.operators.quantiles import exact_quantiles
+
+    vals = [0.0] * 700 + [float(i) for i in range(300)]
+    df = spark.createDataFrame([("a", v) for v in vals], "g string, v double")
+    r = exact_quantiles(df, ["g"], "v", [0.5, 0.75, 0.9], ["a", "b", "c"], accuracy=20).first()
+    s = np.sort(np.array(vals))
+    assert (r["a"], r["b"], r["c"]) == tuple(float(np.quantile(s, q)) for q in (0.5, 0.75, 0.9))
