@@ -13,6 +13,8 @@ from launchpulse.functions.dates import parse_release_date, snapshot_key
 from launchpulse.schemas import SNAPSHOT_COLUMNS, history_columns
 
 KEY_COLUMNS = ["app_id", "timestamp"]
+# Ids per numbering bucket of the chronological listing.
+SEQ_BLOCK = 1 << 20
 
 
 def typed(df: DataFrame, name: str, target: str) -> Column:
@@ -108,29 +110,31 @@ def chronological_history(df: DataFrame, n: int | None = None) -> DataFrame:
     """Rows in (timestamp NULLs last, seq) order with a 1-based ``pos``; optional first ``n``.
 
     A preview is a top-k (``TakeOrderedAndProject``).  The full ordering is
-    numbered without a global window: rows are bucketed by poll minute (NULL
-    times by blocks of ``seq``), bucket sizes give each bucket's offset, and
-    rows are numbered inside their bucket.  A bucket holds one collection, so
-    no task ever sees more than one collection's rows.
+    numbered without a global window: rows are bucketed by exact poll time and
+    a block of ``seq`` (an order-preserving key, so a collection of any size
+    splits into blocks of at most ``SEQ_BLOCK`` ids), bucket sizes give each
+    bucket's offset through a small ordered table, and rows are numbered
+    inside their bucket.
     """
     rows = df.where(F.col("app_id").isNotNull()).select("app_id", "timestamp", "player_count", "seq")
     order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc_nulls_last()]
     if n is not None:
         top = rows.orderBy(*order).limit(int(n))
         return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"), *rows.columns)
-    bucketed = rows.withColumn("_b_ts", F.date_trunc("minute", "timestamp")).withColumn(
-        "_b_seq", F.when(F.col("timestamp").isNull(), F.floor(F.col("seq") / F.lit(1 << 20))).otherwise(F.lit(0))
+    bucketed = rows.withColumn("_b_ts", F.col("timestamp")).withColumn(
+        "_b_seq", F.floor(F.col("seq") / F.lit(SEQ_BLOCK))
     )
     buckets = ["_b_ts", "_b_seq"]
     sizes = bucketed.groupBy(*buckets).agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         F.col("_b_ts").alias("_o_ts"),
         F.col("_b_seq").alias("_o_seq"),
-        (F.sum("_n").over(Window.orderBy(F.col("_b_ts").asc_nulls_last(), "_b_seq")) - F.col("_n")).alias("_offset"),
+        (F.sum("_n").over(Window.orderBy(F.col("_b_ts").asc_nulls_last(), F.col("_b_seq").asc_nulls_last()))
+         - F.col("_n")).alias("_offset"),
     )
     local = F.row_number().over(Window.partitionBy(*buckets).orderBy(*order))
     joined = bucketed.join(
-        offsets, F.col("_b_ts").eqNullSafe(F.col("_o_ts")) & (F.col("_b_seq") == F.col("_o_seq"))
+        offsets, F.col("_b_ts").eqNullSafe(F.col("_o_ts")) & F.col("_b_seq").eqNullSafe(F.col("_o_seq"))
     )
     return joined.select((F.col("_offset") + local).cast("bigint").alias("pos"), *rows.columns)
 
