@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators import signals as sg
-from launchpulse.session import use_utc
+from launchpulse.operators.conform import conform_history
+from launchpulse.schemas import SNAPSHOT_NAMES
+from launchpulse.session import use_utc, work_dir
 from launchpulse.sources import payloads as pl
 from launchpulse.sources.tables import read_table
 
@@ -98,9 +103,39 @@ def attach_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.attach_signals(sg.attach_details(r), sg.external_signals(r, ov))
 
 
+def write_snapshots(snapshots: DataFrame, table_dir: str) -> None:
+    """Store snapshot rows partitioned by minute key, replacing only the collections written.
+
+    Rerunning a collection rewrites its own partition, so the table never holds
+    a collection twice.
+    """
+    (
+        snapshots.withColumn("snapshot_key", snapshot_key("timestamp"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_key")
+        .parquet(table_dir)
+    )
+
+
+def read_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).select(*SNAPSHOT_NAMES)
+
+
+def append_to_history(spark: SparkSession, snapshots: DataFrame, history_dir: str) -> DataFrame:
+    """Add assembled snapshots to a conformed history table (release dates parsed), per minute key."""
+    rows = conform_history(snapshots)
+    write_snapshots(rows, history_dir)
+    return spark.read.parquet(history_dir)
+
+
 def build_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.build_snapshot(
+    """Assemble every collection's snapshot, store it by minute key and return the stored rows."""
+    snaps = sg.build_snapshot(
         _responses(spark, tables_dir),
         read_table(spark, tables_dir, "game_catalog"),
         read_table(spark, tables_dir, "platform_overrides"),
     )
+    table = os.path.join(work_dir(spark, "snapshots"), "snapshots")
+    write_snapshots(snaps, table)
+    return read_snapshots(spark, table)
