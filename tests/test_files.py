@@ -77,13 +77,13 @@ def test_ingest_is_idempotent(spark):
 def test_sink_replaces_only_written_keys(spark):
     h = history(spark, [
         {"app_id": 1, "name": "  padded  ", "timestamp": "2025-01-01 00:00:10", "player_count": 1},
-        {"app_id": 2, "name": "B", "timestamp": "2025-01-02 00:00:10", "player_count": 2},
+        {"app_id": 2, "name": "B", "timestamp": "2025-01-02 00:00:10.123456", "player_count": 2},
     ])
     out = os.path.join(_folder(), "snap")
     snapshot_files.sink_snapshot_csv(h, out, ["2025-01-01-00-00", "2025-01-02-00-00"])
     back = snapshot_files.sink_snapshot_csv(h, out, None, compress=True)
-    rows = sorted((r["snapshot_key"], r["name"]) for r in back.collect())
-    assert rows == [("2025-01-01-00-00", "  padded  "), ("2025-01-02-00-00", "B")]
+    rows = sorted((r["snapshot_key"], r["name"], r["timestamp"].microsecond) for r in back.collect())
+    assert rows == [("2025-01-01-00-00", "  padded  ", 0), ("2025-01-02-00-00", "B", 123456)]
     listed = snapshot_files.file_inventory(spark, out, "part-*")
     assert listed.count() == 2
 
