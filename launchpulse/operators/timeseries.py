@@ -43,12 +43,20 @@ def retention_metrics(history: DataFrame, player_col: str = "player_count") -> D
     )
 
 
-def period_means(history: DataFrame, freq: str = "D", player_col: str = "player_count") -> DataFrame:
-    """Populated bins: mean of non-NULL values and row count per (app_id, bin)."""
-    h = clean_history(history, ["app_id", "timestamp", player_col])
-    return h.groupBy("app_id", bin_label("timestamp", freq).alias("bin")).agg(
-        F.avg(player_col).alias("mean_players"), F.count("*").alias("rows")
-    )
+def period_means(
+    history: DataFrame, freq: str = "D", player_col: str = "player_count", with_first_name: bool = False
+) -> DataFrame:
+    """Populated bins: mean of non-NULL values and row count per (app_id, bin).
+
+    With ``with_first_name`` each bin also carries the name and order of its
+    earliest poll, so a title's first name comes from the same scan.
+    """
+    cols = ["app_id", "timestamp", player_col] + (["name", "seq"] if with_first_name else [])
+    h = clean_history(history, cols)
+    aggs = [F.avg(player_col).alias("mean_players"), F.count("*").alias("rows")]
+    if with_first_name:
+        aggs += [F.min_by("name", poll_order()).alias("first_name"), F.min(poll_order()).alias("first_ord")]
+    return h.groupBy("app_id", bin_label("timestamp", freq).alias("bin")).agg(*aggs)
 
 
 def resample_mean(history: DataFrame, freq: str = "D", player_col: str = "player_count") -> DataFrame:
@@ -123,10 +131,9 @@ def temporal_patterns(
     history: DataFrame, freq: str = "D", min_rows: int = 7, min_span_days: int = 14, player_col: str = "player_count"
 ) -> DataFrame:
     """Trend slope, weekly seasonality (daily only) and mean, deviation and variation of bin means."""
-    bins = period_means(history, freq, player_col)
+    bins = period_means(history, freq, player_col, with_first_name=True)
     s = _bin_summary(bins).where(F.col("raw_rows") >= min_rows)
-    h = clean_history(history, ["app_id", "name", "timestamp", "seq"])
-    names = h.groupBy("app_id").agg(F.min_by("name", poll_order()).alias("name"))
+    names = bins.groupBy("app_id").agg(F.min_by("first_name", "first_ord").alias("name"))
     if freq == "D":
         s = _with_strength(s, _seasonality(bins), min_span_days)
     else:
