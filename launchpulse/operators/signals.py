@@ -48,9 +48,14 @@ def _keys(titles: DataFrame, overrides: DataFrame) -> DataFrame:
     return titles.join(keys, "name", "left")
 
 
-def external_signals(responses: DataFrame, overrides: DataFrame) -> DataFrame:
-    """One row per (collection, title) with search, community, post and video signals."""
-    titles = _titles_per_collection(pl.steam_app_details(responses))
+def external_signals(responses: DataFrame, overrides: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+    """One row per (collection, title) with search, community, post and video signals.
+
+    ``titles`` (snapshot_ts, name) defaults to every title in the store
+    details; snapshot assembly passes the titles of its own rows instead.
+    """
+    if titles is None:
+        titles = _titles_per_collection(pl.steam_app_details(responses))
     k = _keys(titles, overrides)
     nonblank = lambda c: F.when(F.col(c) != "", F.col(c))
     k = k.select(
@@ -131,7 +136,7 @@ def build_snapshot(
         tw = attach_twitch(base, responses, overrides).select("snapshot_ts", "app_id", "twitch_viewer_count")
         out = out.join(tw, ["snapshot_ts", "app_id"], "left")
     if include_details and include_external:
-        sig = attach_signals(base, external_signals(responses, overrides))
+        sig = attach_signals(base, external_signals(responses, overrides, _titles_per_collection(base)))
         out = out.join(sig, ["snapshot_ts", "app_id"], "left")
     cols = []
     present = set(out.columns)
