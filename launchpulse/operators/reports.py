@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators.conform import clean_history
+from launchpulse.operators.features import launch_features
 from launchpulse.operators.ranking import latest_snapshot
 from launchpulse.operators.timeseries import retention_metrics, temporal_patterns, zscore_anomalies
 
@@ -118,3 +119,44 @@ def game_health_report(history: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.coalesce(F.col("spikes"), F.lit(0)).cast("bigint").alias("spikes"),
         F.coalesce(F.col("drops"), F.lit(0)).cast("bigint").alias("drops"),
     )
+
+
+def launch_cohorts(history: DataFrame) -> DataFrame:
+    """Dated titles grouped by release month: cohort size, mean launch audience and mean retention.
+
+    Launch figures come from the launch features (peak over the first week, mean over the first
+    30 days); retention is the title's latest poll as a share of its first and of its peak, over
+    the whole history. Both inputs hold one row per title, so the join never fans out, and the
+    month grouping combines partial aggregates before its exchange.
+    """
+    feats = launch_features(history).select(
+        "app_id",
+        F.trunc(F.to_date("release_date"), "month").alias("release_month"),
+        "steam_peak_players_7d",
+        "steam_avg_players_30d",
+        "twitch_peak_viewers_7d",
+    )
+    ret = retention_metrics(history).select("app_id", "retention_percentage", "peak_retention_percentage")
+    return (
+        feats.join(ret, "app_id", "left")
+        .groupBy("release_month")
+        .agg(
+            F.count("*").alias("titles"),
+            F.avg("steam_peak_players_7d").alias("mean_peak_players_7d"),
+            F.avg("steam_avg_players_30d").alias("mean_avg_players_30d"),
+            F.avg("twitch_peak_viewers_7d").alias("mean_twitch_peak_viewers_7d"),
+            F.count("retention_percentage").alias("titles_with_retention"),
+            F.avg("retention_percentage").alias("mean_retention_percentage"),
+            F.avg("peak_retention_percentage").alias("mean_peak_retention_percentage"),
+        )
+        .select(
+            "release_month",
+            F.col("titles").cast("bigint").alias("titles"),
+            F.col("mean_peak_players_7d").cast("double").alias("mean_peak_players_7d"),
+            F.col("mean_avg_players_30d").cast("double").alias("mean_avg_players_30d"),
+            F.col("mean_twitch_peak_viewers_7d").cast("double").alias("mean_twitch_peak_viewers_7d"),
+            F.col("titles_with_retention").cast("bigint").alias("titles_with_retention"),
+            F.col("mean_retention_percentage").cast("double").alias("mean_retention_percentage"),
+            F.col("mean_peak_retention_percentage").cast("double").alias("mean_peak_retention_percentage"),
+        )
+    )

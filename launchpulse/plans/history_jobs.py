@@ -105,6 +105,10 @@ def game_health_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.game_health_report(_history(spark, tables_dir))
 
 
+def launch_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.launch_cohorts(_history(spark, tables_dir))
+
+
 def snapshot_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.snapshot_health(_history(spark, tables_dir))
 
