@@ -137,6 +137,10 @@ def missing_value_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.missing_value_profile(features.launch_features(_history(spark, tables_dir)))
 
 
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.feature_drift(_history(spark, tables_dir))
+
+
 def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = features.fill_numeric_zero(features.launch_features(_history(spark, tables_dir)))
     return profiling.correlation_matrix(filled)
