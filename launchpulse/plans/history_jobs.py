@@ -125,6 +125,10 @@ def category_box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.category_box_stats(_history(spark, tables_dir))
 
 
+def category_box_stats_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.category_box_stats_by_week(_history(spark, tables_dir))
+
+
 def category_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.category_density(_history(spark, tables_dir))
 
