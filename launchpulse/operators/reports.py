@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchpulse.functions.dates import snapshot_key
+from launchpulse.functions.dates import parse_release_date, snapshot_key
 from launchpulse.operators.conform import clean_history
-from launchpulse.operators.features import launch_features
+from launchpulse.operators.features import launch_features, poll_order
+from launchpulse.operators.quantiles import exact_quantiles
 from launchpulse.operators.ranking import latest_snapshot
 from launchpulse.operators.timeseries import retention_metrics, temporal_patterns, zscore_anomalies
 
@@ -160,3 +161,51 @@ def launch_cohorts(history: DataFrame) -> DataFrame:
             F.col("mean_peak_retention_percentage").cast("double").alias("mean_peak_retention_percentage"),
         )
     )
+
+
+def launch_curve(history: DataFrame, max_days: int = 30) -> DataFrame:
+    """Player count by whole days since release (0 to ``max_days``) over every dated title.
+
+    A title's release date is its latest parsed one, taken from a per-title aggregate (one row per
+    title); the join back to the polls never fans out, and AQE may broadcast that side once its
+    measured size is small or split the hot title's partition. Per day: titles seen, polls, polls
+    with a player count, mean and exact median (linear interpolation) of the player count. The
+    median brackets each day's rank with a sketch, so a day holding most polls is never sorted whole.
+    Release dates that follow a poll give negative days and fall outside the curve.
+    """
+    rows = clean_history(history, ["app_id", "timestamp", "seq", "release_date", "player_count"]).withColumn(
+        "release_ts", parse_release_date(F.col("release_date"))
+    )
+    release = rows.groupBy("app_id").agg(
+        F.max_by("release_ts", F.when(F.col("release_ts").isNotNull(), poll_order())).alias("release_ts")
+    ).where(F.col("release_ts").isNotNull())
+    days = F.datediff(F.to_date("timestamp"), F.to_date("release_ts"))
+    # Only the launch window's polls (titles x days, not the whole history) are kept; the counts and
+    # the median's passes read them from the cache instead of scanning the history again.
+    polls = (
+        rows.select("app_id", "timestamp", "player_count")
+        .join(release, "app_id")
+        .select("app_id", days.alias("days_since_release"), "player_count")
+        .where(F.col("days_since_release").between(0, int(max_days)))
+        .cache()
+    )
+    per_day = (
+        polls.groupBy("days_since_release", "app_id")
+        .agg(F.count("*").alias("p"), F.count("player_count").alias("n"), F.sum("player_count").alias("s"))
+        .groupBy("days_since_release")
+        .agg(
+            F.count("*").alias("titles"),
+            F.sum("p").alias("polls"),
+            F.sum("n").alias("player_polls"),
+            F.try_divide(F.sum("s").cast("double"), F.sum("n")).alias("mean_player_count"),
+        )
+    )
+    median = exact_quantiles(polls, ["days_since_release"], "player_count", [0.5], ["median_player_count"])
+    return per_day.join(median.drop("n"), "days_since_release", "left").select(
+        F.col("days_since_release").cast("int").alias("days_since_release"),
+        F.col("titles").cast("bigint").alias("titles"),
+        F.col("polls").cast("bigint").alias("polls"),
+        F.col("player_polls").cast("bigint").alias("player_polls"),
+        F.col("mean_player_count").cast("double").alias("mean_player_count"),
+        F.col("median_player_count").cast("double").alias("median_player_count"),
+    )

@@ -225,3 +225,11 @@ def collection_report_job(spark: SparkSession, tables_dir: str, report_time: str
         read_table(spark, tables_dir, "api_requests"),
         report_time,
     )
+
+
+def launch_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.launch_curve(_history(spark, tables_dir))
+
+
+def category_weekly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.category_weekly_share(_history(spark, tables_dir))
