@@ -24,15 +24,20 @@ from launchpulse.llm.text_arrays import text_chunks
 PARTS = re.compile(r" *[^ \n]+|\n| +")
 CROSSES = re.compile(r"[^ ] |\n")
 UNKNOWN_STEP = 10.0
+INF = float("inf")
 
 
 class Vocabulary(NamedTuple):
-    """Pieces with blanks written as blanks; ``texts`` has the bytes behind every id."""
+    """Pieces with blanks written as blanks.
+
+    ``texts`` has the bytes behind every id, ``reach`` the length of the longest piece by its first two characters.
+    """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
     longest: int
+    reach: dict[str, int]
     unknown: float
 
 
@@ -56,7 +61,10 @@ def load_vocabulary(path: str) -> Vocabulary:
             texts.append(text.encode())
     if any(CROSSES.search(p) for p in pieces):
         raise ValueError("a piece reaches over the end of a word")
-    return Vocabulary(pieces, byte_ids, texts, max(map(len, pieces)), min(s for _, s in pieces.values()) - UNKNOWN_STEP)
+    reach: dict[str, int] = {}
+    for piece in pieces:
+        reach[piece[:2]] = max(len(piece), reach.get(piece[:2], 1))
+    return Vocabulary(pieces, byte_ids, texts, max(map(len, pieces)), reach, min(s for _, s in pieces.values()) - UNKNOWN_STEP)
 
 
 def edges(word: str, end: int, words: Vocabulary) -> Iterator[tuple[int, tuple[int, ...], float]]:
@@ -70,20 +78,26 @@ def edges(word: str, end: int, words: Vocabulary) -> Iterator[tuple[int, tuple[i
         yield end - 1, tuple(words.byte_ids[b] for b in word[end - 1].encode()), words.unknown
 
 
-def forward(word: str, words: Vocabulary) -> tuple[list[float], list[float]]:
-    """Best and second-best score of any segmentation up to each position."""
-    best, second = [0.0], [-np.inf]
-    for end in range(1, len(word) + 1):
-        one = two = -np.inf
-        for start, _, score in edges(word, end, words):
-            for total in (best[start] + score, second[start] + score):
-                if total > one:
-                    one, two = total, one
-                elif total > two:
-                    two = total
-        best.append(one)
-        second.append(two)
-    return best, second
+def forward(word: str, words: Vocabulary) -> tuple[list[float], list[float], list[int]]:
+    """Best and second-best score of any segmentation up to each position, and where the best one's last piece starts."""
+    get, reach, size = words.pieces.get, words.reach.get, len(word)
+    best, second, back = [0.0] + [-INF] * size, [-INF] * (size + 1), [0] * (size + 1)
+    for start in range(size):
+        one, two = best[start], second[start]
+        for end in range(start + 1, min(size, start + reach(word[start : start + 2], 1)) + 1):
+            found = get(word[start:end])
+            if found:
+                score = found[1]
+            elif end == start + 1:
+                score = words.unknown
+            else:
+                continue
+            total = one + score
+            if total > best[end]:
+                second[end], best[end], back[end] = max(best[end], two + score), total, start
+            elif total > second[end]:
+                second[end] = total
+    return best, second, back
 
 
 def n_best(word: str, n: int, words: Vocabulary) -> list[tuple[float, tuple[int, ...]]]:
@@ -113,11 +127,13 @@ class Segmenter(dict):
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
         if len(self) >= self.KEPT_WORDS:
             self.clear()
-        best, second = forward(word, self.words)
-        ids, end = [], len(word)
+        best, second, back = forward(word, self.words)
+        ids: list[int] = []
+        end = len(word)
         while end:
-            start, own, _ = next(e for e in edges(word, end, self.words) if best[e[0]] + e[2] == best[end])
-            ids[:0] = own
+            start = back[end]
+            found = self.words.pieces.get(word[start:end])
+            ids[:0] = found[:1] if found else [self.words.byte_ids[b] for b in word[start:end].encode()]
             end = start
         out = self[word] = (np.array(ids, np.int32).tobytes(), best[-1], best[-1] - second[-1])
         return out
@@ -136,7 +152,7 @@ class Segmenter(dict):
             gaps = np.fromiter((k[2] for k in known), np.float64, len(known))
             near = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) > n - 1 else np.arange(len(gaps))
             for k in np.sort(near).tolist():
-                if gaps[k] < np.inf:
+                if gaps[k] < INF:
                     readings = n_best(parts[k], n, self.words)
                     merged = heapq.nsmallest(n, (
                         (loss + readings[0][0] - own, changes + [(k, ids)] * (rank > 0))
