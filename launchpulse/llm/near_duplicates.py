@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchpulse.llm.components import components
-from launchpulse.llm.rows import LAST, doc_order
+from launchpulse.llm.rows import LAST
 from launchpulse.llm.text_arrays import LOWER, U64, WORDS, Chunk, mix, text_chunks, word_hashes, word_spans
 from launchpulse.session import checkpoint_root
 
@@ -111,16 +111,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+#: Rows without an id get numbers above this one, by text, so that they rank last and stay apart.
+UNNAMED = LAST - (1 << 40)
+
+
+def _number() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST) - F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id in the group) and ``kept`` (whether it is that one).
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Two documents are linked when their shingle sets share 80 %
     of their union; a group is all that links reach.  NULL and empty texts, and those without words, have an empty set
-    and stand alone.  Rows that repeat an id each get a result.  Rows without an id join groups after all others; a group
-    of such rows only has no ``component_id`` and its rows are kept.  An empty table gives an empty result.
+    and stand alone.  Rows that share an id are one document, and each gets a result.  Rows without an id come after all
+    others; a group of such rows only has no ``component_id``.  An empty table gives an empty result.
+    """
+    named = lambda column: F.when(F.col(column) <= UNNAMED, F.col(column))
+    return _grouped(docs).select(
+        named("doc").alias("doc_id"), "n_shingles", named("group").alias("component_id"),
+        (F.col("doc") == F.col("group")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one of each group of near-duplicates, the one with the smallest id; columns stay as they are.
+
+    Repeated rows are near-duplicates too, so one of them stays.
     """
+    kept = _grouped(docs).where(F.col("doc") == F.col("group")).select("doc").distinct()
+    return docs.withColumn("doc", _number()).join(kept, "doc", "left_semi").dropDuplicates(["doc", "text"]).drop("doc")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Number of each row's document, size of its set, and the smallest number in its group."""
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(doc_order(F.col("doc_id")).alias("doc"), "text")
+    texts = docs.select(_number().alias("doc"), "text")
     signed = texts.mapInArrow(
         _signatures, "doc long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
@@ -150,7 +175,5 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return (
         signed.drop("bands").join(classes.drop("bands"), same, "left")
         .join(groups.withColumnRenamed("node", "head"), "head", "left")
-        .withColumn("group", F.coalesce("component", "head", "doc"))
-        .select(F.nullif("doc", F.lit(LAST)).alias("doc_id"), "n_shingles",
-                F.nullif("group", F.lit(LAST)).alias("component_id"), (F.col("doc") == F.col("group")).alias("kept"))
+        .select("doc", "n_shingles", F.coalesce("component", "head", "doc").alias("group"))
     )
