@@ -30,7 +30,7 @@ from launchpulse.llm.text_arrays import BYTE_CODES, BYTES, U64, covered_runs, sp
 WINDOW = 50
 GRAM = 24
 CHOICES = WINDOW - GRAM + 1
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 BITS = (1 << np.arange(CHOICES)).astype(np.uint32)
 
 
