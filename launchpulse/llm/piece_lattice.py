@@ -13,18 +13,20 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from launchpulse.llm.text_arrays import text_chunks
+from launchpulse.llm.text_arrays import U64, Rolling, mix, text_chunks
 
 PARTS = re.compile(r" *[^ \n]+|\n| +")
 CROSSES = re.compile(r"[^ ] |\n")
 UNKNOWN_STEP = 10.0
 INF = float("inf")
+CHARACTERS = Rolling(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(NamedTuple):
@@ -67,6 +69,11 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, texts, max(map(len, pieces)), reach, min(s for _, s in pieces.values()) - UNKNOWN_STEP)
 
 
+def split(text: str) -> list[str]:
+    """The parts of a text, with one blank put before it, that no piece reaches across."""
+    return PARTS.findall(" " + text) if text else []
+
+
 def edges(word: str, end: int, words: Vocabulary) -> Iterator[tuple[int, tuple[int, ...], float]]:
     """Start, ids and score of every piece that ends at ``end``; a character without a piece of its own is its bytes."""
     get = words.pieces.get
@@ -115,18 +122,101 @@ def n_best(word: str, n: int, words: Vocabulary) -> list[tuple[float, tuple[int,
     return found
 
 
+class PieceTable:
+    """Hashes of all pieces, to match the parts of many words at once."""
+
+    SLOTS = 1 << 20
+
+    def __init__(self, words: Vocabulary):
+        texts = list(words.pieces)
+        codes, first = _codes(texts)
+        hashes = CHARACTERS.spans(CHARACTERS.sums(codes), first[:-1], first[1:])
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([words.pieces[t][0] for t in texts], np.int32)[order]
+        self.scores = np.array([words.pieces[t][1] for t in texts])[order]
+        self.maybe = np.zeros(self.SLOTS, bool)
+        self.maybe[hashes % U64(self.SLOTS)] = True
+
+    def match(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Id and score of the piece behind each hash; -1 and minus infinity where there is none."""
+        ids, scores = np.full(len(hashes), -1, np.int32), np.full(len(hashes), -INF)
+        asked = np.flatnonzero(self.maybe[hashes % U64(self.SLOTS)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[asked]), len(self.hashes) - 1)
+        hit = self.hashes[at] == hashes[asked]
+        ids[asked[hit]], scores[asked[hit]] = self.ids[at[hit]], self.scores[at[hit]]
+        return ids, scores
+
+
+def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of all texts as numbers, and where each text begins."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    return mix(codes.astype(U64) + U64(1)), np.cumsum([0, *map(len, texts)])
+
+
 class Segmenter(dict):
     """Best ids (as bytes), best score and distance to the second best of each word, kept for the last words seen."""
 
-    KEPT_WORDS = 400_000
+    KEPT_WORDS = 300_000
+    BATCH_WORDS, BATCH_LENGTH = 8192, 48
 
     def __init__(self, words: Vocabulary):
         super().__init__()
-        self.words = words
+        self.words, self.table = words, PieceTable(words)
 
-    def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        if len(self) >= self.KEPT_WORDS:
+    def learn(self, found: set[str]) -> None:
+        """Search many new words at once; long ones and those with unknown characters wait until they are asked for."""
+        new = sorted((w for w in found if len(w) <= self.BATCH_LENGTH and w not in self), key=len, reverse=True)
+        if len(self) + len(new) > self.KEPT_WORDS:
             self.clear()
+            new = sorted((w for w in found if len(w) <= self.BATCH_LENGTH), key=len, reverse=True)
+        for k in range(0, len(new), self.BATCH_WORDS):
+            self._forward(new[k : k + self.BATCH_WORDS])
+
+    def _forward(self, texts: list[str]) -> None:
+        """``forward`` for words in order of falling length: one step handles one position of all words."""
+        codes, first = _codes(texts)
+        size, n, start = np.diff(first), len(texts), first[:-1]
+        sums = CHARACTERS.sums(codes)
+        room = np.repeat(first[1:], size) - np.arange(len(codes))
+        ids, scores = [], []
+        for length in range(1, min(self.words.longest, int(size[0])) + 1):
+            fits = np.flatnonzero(room >= length)
+            own_ids, own_scores = np.full(len(codes), -1, np.int32), np.full(len(codes), -INF)
+            own_ids[fits], own_scores[fits] = self.table.match(CHARACTERS.spans(sums, fits, fits + length))
+            ids.append(own_ids)
+            scores.append(own_scores)
+        best, second = np.full((size[0] + 1, n), -INF), np.full((size[0] + 1, n), -INF)
+        back = np.zeros((size[0] + 1, n), np.int64)
+        best[0] = 0
+        for end in range(1, size[0] + 1):
+            m = int(np.searchsorted(-size, -end, side="right"))
+            one, two, step = best[end, :m], second[end, :m], back[end, :m]
+            for length in range(min(len(scores), end), 0, -1):
+                score = scores[length - 1][start[:m] + end - length]
+                total, next_total = best[end - length, :m] + score, second[end - length, :m] + score
+                better = total > one
+                np.copyto(two, np.where(better, np.maximum(one, next_total), np.maximum(two, total)))
+                one[better], step[better] = total[better], length
+        word, at = np.arange(n), size.copy()
+        known = np.bincount(np.repeat(word, size), ids[0] < 0, minlength=n) == 0
+        word, parts = word[known], []
+        while len(word):
+            length = back[at[word], word]
+            at[word] -= length
+            parts.append((word, np.array(ids)[length - 1, start[word] + at[word]]))
+            word = word[at[word] > 0]
+        if parts:
+            owner, pieces = (np.concatenate(x) for x in zip(*parts[::-1]))
+            order = np.argsort(owner, kind="stable")
+            raw = pieces[order].astype(np.int32).tobytes()
+            cuts = (4 * np.append(0, np.cumsum(np.bincount(owner, minlength=n)))).tolist()
+            top, next_top = best[size, np.arange(n)], second[size, np.arange(n)]
+            top, gap = top.tolist(), (np.where(known, top, 0) - next_top).tolist()
+            for k in np.flatnonzero(known).tolist():
+                self[texts[k]] = (raw[cuts[k] : cuts[k + 1]], top[k], gap[k])
+
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
         best, second, back = forward(word, self.words)
         ids: list[int] = []
         end = len(word)
@@ -138,26 +228,25 @@ class Segmenter(dict):
         out = self[word] = (np.array(ids, np.int32).tobytes(), best[-1], best[-1] - second[-1])
         return out
 
-    def segment(self, text: str, n: int) -> tuple[bytes, float, list[tuple[float, list[tuple[int, tuple[int, ...]]]]]]:
-        """Ids and score of the best segmentation, and the next ``n`` - 1 as the words they change.
+    def segment(self, parts: list[str], n: int) -> tuple[bytes, float, list[tuple[float, list[tuple[int, tuple[int, ...]]]]]]:
+        """Ids and score of the best segmentation of a text cut into ``parts``, and the next ``n`` - 1 as the words they change.
 
         A further segmentation changes only words whose second reading is among the ``n`` - 1 nearest, so only those
         are searched.
         """
-        parts = PARTS.findall(" " + text) if text else []
-        known = list(map(self.__getitem__, parts))
-        score = sum(k[1] for k in known)
+        ids, scores, gaps = zip(*map(self.__getitem__, parts)) if parts else ((), (), ())
+        score = sum(scores)
         merged: list[tuple[float, list]] = [(0.0, [])]
-        if n > 1 and known:
-            gaps = np.fromiter((k[2] for k in known), np.float64, len(known))
+        if n > 1 and parts:
+            gaps = np.array(gaps)
             near = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) > n - 1 else np.arange(len(gaps))
             for k in np.sort(near).tolist():
                 if gaps[k] < INF:
                     readings = n_best(parts[k], n, self.words)
                     merged = heapq.nsmallest(n, (
-                        (loss + readings[0][0] - own, changes + [(k, ids)] * (rank > 0))
-                        for loss, changes in merged for rank, (own, ids) in enumerate(readings)))
-        return b"".join([k[0] for k in known]), score, [(score - loss, changes) for loss, changes in merged[1:]]
+                        (loss + readings[0][0] - own, changes + [(k, other)] * (rank > 0))
+                        for loss, changes in merged for rank, (own, other) in enumerate(readings)))
+        return b"".join(ids), score, [(score - loss, changes) for loss, changes in merged[1:]]
 
 
 NEXT = pa.list_(pa.struct([
@@ -181,7 +270,9 @@ def encode(docs: DataFrame, words: Vocabulary, n: int = 3) -> DataFrame:
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
                 raw, ends = chunk.data.tobytes(), chunk.offsets.tolist()
-                done = [segmenter.segment(raw[a:b].decode(), n) for a, b in zip(ends[:-1], ends[1:])]
+                texts = [split(raw[a:b].decode()) for a, b in zip(ends[:-1], ends[1:])]
+                segmenter.learn(set(chain.from_iterable(texts)))
+                done = [segmenter.segment(parts, n) for parts in texts]
                 ids = pa.array(np.frombuffer(b"".join([d[0] for d in done]), np.int32))
                 cuts = np.cumsum([0, *(len(d[0]) // 4 for d in done)]).astype(np.int32)
                 others = [[{"score": s, "changes": [{"word": k, "pieces": p} for k, p in c]} for s, c in d[2]] for d in done]
