@@ -18,13 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from launchpulse.llm.text_arrays import U64, Rolling, mix, text_chunks
+from launchpulse.llm.text_arrays import U64, Rolling, mix, spread, text_chunks
 
 PARTS = re.compile(r" *[^ \n]+|\n| +")
 CROSSES = re.compile(r"[^ ] |\n")
 UNKNOWN_STEP = 10.0
+DECODED_ROWS = 256
 INF = float("inf")
 CHARACTERS = Rolling(0x9E3779B97F4A7C15)
 
@@ -141,7 +143,7 @@ class PieceTable:
     def match(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id and score of the piece behind each hash; -1 and minus infinity where there is none."""
         ids, scores = np.full(len(hashes), -1, np.int32), np.full(len(hashes), -INF)
-        asked = np.flatnonzero(self.maybe[hashes % U64(self.SLOTS)])
+        asked = np.flatnonzero(self.maybe[hashes & U64(self.SLOTS - 1)])
         at = np.minimum(np.searchsorted(self.hashes, hashes[asked]), len(self.hashes) - 1)
         hit = self.hashes[at] == hashes[asked]
         ids[asked[hit]], scores[asked[hit]] = self.ids[at[hit]], self.scores[at[hit]]
@@ -163,6 +165,7 @@ class Segmenter(dict):
     def __init__(self, words: Vocabulary):
         super().__init__()
         self.words, self.table = words, PieceTable(words)
+        self.readings: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def learn(self, found: set[str]) -> None:
         """Search many new words at once; long ones and those with unknown characters wait until they are asked for."""
@@ -228,6 +231,13 @@ class Segmenter(dict):
         out = self[word] = (np.array(ids, np.int32).tobytes(), best[-1], best[-1] - second[-1])
         return out
 
+    def _readings(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        if word not in self.readings:
+            if len(self.readings) >= self.KEPT_WORDS // 10:
+                self.readings.clear()
+            self.readings[word] = n_best(word, n, self.words)
+        return self.readings[word]
+
     def segment(self, parts: list[str], n: int) -> tuple[bytes, float, list[tuple[float, list[tuple[int, tuple[int, ...]]]]]]:
         """Ids and score of the best segmentation of a text cut into ``parts``, and the next ``n`` - 1 as the words they change.
 
@@ -242,7 +252,7 @@ class Segmenter(dict):
             near = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) > n - 1 else np.arange(len(gaps))
             for k in np.sort(near).tolist():
                 if gaps[k] < INF:
-                    readings = n_best(parts[k], n, self.words)
+                    readings = self._readings(parts[k], n)
                     merged = heapq.nsmallest(n, (
                         (loss + readings[0][0] - own, changes + [(k, other)] * (rank > 0))
                         for loss, changes in merged for rank, (own, other) in enumerate(readings)))
@@ -291,10 +301,20 @@ def decode(encoded: DataFrame, words: Vocabulary) -> DataFrame:
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "decoded string"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = held.value.texts.__getitem__
+        texts = held.value.texts
+        size = np.array([len(t) for t in texts])
+        first, flat = np.cumsum(size) - size, np.frombuffer(b"".join(texts), np.uint8)
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(text_of, ids.values.to_numpy().tolist()))[1:].decode("utf-8", "replace")
-                     for ids in (x if x.is_valid else None for x in batch.column("pieces"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            for k in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(k, DECODED_ROWS)
+                pieces = part.column("pieces")
+                ids = pieces.flatten().to_numpy()
+                raw = flat[np.repeat(first[ids], size[ids]) + spread(size[ids])].tobytes()
+                ends = np.append(0, np.cumsum(size[ids]))
+                cuts = ends[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()))].tolist()
+                decoded = [raw[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(decoded, pa.string(), mask=pieces.is_null().to_numpy(zero_copy_only=False))],
+                    names=[*batch.schema.names, "decoded"])
 
     return rest.mapInArrow(run, schema)

@@ -31,6 +31,8 @@ WINDOW = 50
 GRAM = 24
 CHOICES = WINDOW - GRAM + 1
 SHARD_BYTES = 2 << 20
+#: Working memory is a multiple of these: bytes hashed at once, and bytes of pieces whose suffixes are sorted at once.
+CHUNK_BYTES, SORTED_BYTES = 1 << 18, 1 << 19
 BITS = (1 << np.arange(CHOICES)).astype(np.uint32)
 
 
@@ -44,7 +46,7 @@ class Pieces:
         self.data, parts, base, row = [], [], 0, 0
         bounds = [np.zeros(1, np.int64)]
         for batch in self.docs.to_batches():
-            for chunk in text_chunks(batch, "text"):
+            for chunk in text_chunks(batch, "text", CHUNK_BYTES):
                 key, piece, start, count, at, doc = self._cut(chunk.data, chunk.offsets)
                 parts.append((key, piece, start + base, count, at, ids[doc + row]))
                 self.data.append(chunk.data)
@@ -112,37 +114,55 @@ class Pieces:
         return out
 
 
+def _slices(size: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Runs of items, first to last, with about ``most`` bytes each and one item at least."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // most, prepend=-1)) if len(size) else np.zeros(0, np.int64)
+    return list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(size)]))
+
+
 def repeated_windows(text: np.ndarray, count: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each piece one bit per window: whether a document with a smaller id has it too."""
     size = count + WINDOW - 1
     start = np.cumsum(size) - size
-    sums = BYTES.sums(BYTE_CODES[text])
-    key, piece = BYTES.spans(sums, start + at, start + at + GRAM), BYTES.spans(sums, start, start + size)
+    key, piece = np.zeros(len(doc), U64), np.zeros(len(doc), U64)
+    for a, b in _slices(size, CHUNK_BYTES):
+        sums = BYTES.sums(BYTE_CODES[text[start[a] : start[b - 1] + size[b - 1]]])
+        own = start[a:b] - start[a]
+        key[a:b] = BYTES.spans(sums, own + at[a:b], own + at[a:b] + GRAM)
+        piece[a:b] = BYTES.spans(sums, own, own + size[a:b])
     order = np.lexsort((doc, piece, key))
-    new_key = np.append(True, np.diff(key[order]) != 0)
-    new = new_key | np.append(True, np.diff(piece[order]) != 0)
+    new_key = np.append(True, np.diff(key[order]) != 0)[: len(order)]
+    new = new_key | np.append(True, np.diff(piece[order]) != 0)[: len(order)]
     kind, heads = np.cumsum(new) - 1, order[new]
-    kinds_of_key = np.bincount(np.cumsum(new_key)[new] - 1)
-    unclear = np.flatnonzero(np.repeat(kinds_of_key, kinds_of_key) > 1)
+    kinds_of_key = np.bincount(np.cumsum(new_key)[new] - 1) if len(order) else order
     least = np.repeat(doc[heads][:, None], CHOICES, axis=1)
-    if len(unclear):
-        own = heads[unclear]
-        inside = spread(size[own] + 1)
-        source = np.repeat(start[own], size[own] + 1) + inside
-        part = np.repeat(np.arange(len(own)), size[own] + 1)
-        values = np.where(inside < size[own][part], text[np.minimum(source, len(text) - 1)].astype(np.int64) + 1, 0)
-        suffix, same = sorted_suffixes(values, WINDOW)
-        whole = inside[suffix] < count[own][part[suffix]]
-        group = np.cumsum(~same)[whole]
-        suffix = suffix[whole]
-        first = np.flatnonzero(np.append(True, np.diff(group) != 0))
-        lowest = np.minimum.reduceat(doc[own][part[suffix]], first)
-        least[unclear[part[suffix]], inside[suffix]] = np.repeat(lowest, np.diff(np.append(first, len(suffix))))
+    # a key with one distinct piece needs no search; keys don't share windows, so some are sorted at a time
+    bytes_of_key = np.add.reduceat(size[heads], np.cumsum(kinds_of_key) - kinds_of_key) if len(order) else order
+    unclear = np.flatnonzero(kinds_of_key > 1)
+    first = (np.cumsum(kinds_of_key) - kinds_of_key)[unclear]
+    for a, b in _slices(bytes_of_key[unclear], SORTED_BYTES):
+        kinds = np.repeat(first[a:b], kinds_of_key[unclear[a:b]]) + spread(kinds_of_key[unclear[a:b]])
+        _search(text, start, count, doc, heads[kinds], kinds, least)
     bits = np.zeros(len(doc), np.uint32)
     bits[order] = (least[kind] < doc[order][:, None]) @ BITS
     return bits
 
 
+def _search(text, start, count, doc, own: np.ndarray, kinds: np.ndarray, least: np.ndarray) -> None:
+    """Write to ``least`` the smallest document id that holds each window of the pieces ``own``."""
+    size = count[own] + WINDOW - 1
+    inside = spread(size + 1)
+    part = np.repeat(np.arange(len(own)), size + 1)
+    source = np.minimum(start[own][part] + inside, len(text) - 1)
+    values = np.where(inside < size[part], text[source].astype(np.int64) + 1, 0)
+    suffix, same = sorted_suffixes(values, WINDOW)
+    whole = inside[suffix] < count[own][part[suffix]]
+    group, suffix = np.cumsum(~same)[whole], suffix[whole]
+    first = np.flatnonzero(np.append(True, np.diff(group) != 0))
+    lowest = np.minimum.reduceat(doc[own][part[suffix]], first)
+    least[kinds[part[suffix]], inside[suffix]] = np.repeat(lowest, np.diff(np.append(first, len(suffix))))
+
+
 def _answers(rows: pa.Table, values: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """Values that belong to the entries of ``rows``, sent back row by row."""
     cuts = (np.append(0, np.cumsum(sizes)) * values.itemsize).astype(np.int32)
