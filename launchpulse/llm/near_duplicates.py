@@ -5,9 +5,10 @@ the signature's places, one permutation step at a time, and stops as soon as no
 documents need one or two steps.  Documents that agree on all places of a band are candidates, and their full sets
 decide.  Equal sets are one document from the start.
 
-Inside a bucket of candidates, all are first compared with its smallest member only.  Buckets whose members are not all
-connected then compare every pair of members that are still in different groups, so no link that could join two groups
-is lost and large groups of copies never meet in pairs.
+Inside a bucket of candidates, all are first compared with one centre only, the member with the most candidates overall,
+which in a group of edited copies is the text they come from.  Members that this leaves outside the centre's group are
+then compared with all members of other groups, so no link that could join two groups is lost, and those that are
+connected already never meet in pairs.
 """
 
 from __future__ import annotations
@@ -151,24 +152,30 @@ def _grouped(docs: DataFrame) -> DataFrame:
     same = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("head"), F.first("bands").alias("bands"))
     members = classes.select("head", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.min("head").alias("centre"), F.max("head").alias("last")).where("centre < last")
-    buckets = members.join(shared.drop("last"), ["band", "key"]).checkpoint()
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    met = members.join(shared, ["band", "key"]).checkpoint()
+    weights = met.groupBy("head").agg(F.sum("size").alias("weight"))
+    centres = met.join(weights, "head").groupBy("band", "key").agg(
+        F.max_by("head", F.struct("weight", -F.col("head"))).alias("centre"))
+    buckets = met.drop("size").join(centres, ["band", "key"]).checkpoint()
     heads = buckets.select(F.col("head").alias("doc")).distinct()
     sets = texts.join(heads, "doc").mapInArrow(_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]).checkpoint()
     links = _confirmed(
-        buckets.where("head > centre").select(F.col("centre").alias("a"), F.col("head").alias("b")).distinct(), sets).checkpoint()
+        buckets.where("head != centre").select(F.least("centre", "head").alias("a"), F.greatest("centre", "head").alias("b"))
+        .distinct(), sets).checkpoint()
     groups = components(links)
-    placed = buckets.join(groups.withColumnRenamed("node", "head"), "head", "left").withColumn(
-        "component", F.coalesce("component", "head"))
-    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("band", "key")
-    open_rows = placed.join(mixed, ["band", "key"]).checkpoint()
-    one, two = (open_rows.select("band", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "n_shingles")))
-                for side in "ab")
-    rest = one.join(two, ["band", "key"]).where(
-        (F.col("head_a") < F.col("head_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
-    ).select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct()
+    place = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    placed = (
+        buckets.join(place("head"), "head", "left").join(place("centre"), "centre", "left")
+        .select("band", "key", "head", "n_shingles", F.coalesce("head_group", "head").alias("group"),
+                F.coalesce("centre_group", "centre").alias("main")).checkpoint()
+    )
+    outside = placed.where("group != main").select(
+        "band", "key", F.col("head").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("n_other"))
+    rest = outside.join(placed, ["band", "key"]).where(
+        (F.col("group") != F.col("other_group"))
+        & (100 * F.least("n_shingles", "n_other") >= PERCENT * F.greatest("n_shingles", "n_other"))
+    ).select(F.least("head", "other").alias("a"), F.greatest("head", "other").alias("b")).distinct()
     more = _confirmed(rest, sets).checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))
