@@ -27,7 +27,8 @@ from launchpulse.llm.text_arrays import U64, WORDS, covered_runs, text_chunks, w
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 8
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+DIGITS = 32
 
 
 class Shard:
@@ -80,18 +81,30 @@ class Shard:
         at = at[np.isin(hashes, recurring)]
         if not len(at):
             return at
-        _, ids = np.unique(self.words, return_inverse=True)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        for phrase in set(map(tuple, np.lib.stride_tricks.sliding_window_view(ids, PHRASE_WORDS)[at].tolist())):
-            automaton.add_word(phrase)
+        text, size = self._spelled()
+        automaton = ahocorasick.Automaton()
+        for start in at.tolist():
+            automaton.add_word(text[start * size : (start + PHRASE_WORDS) * size], 0)
         automaton.make_automaton()
         found = []
         for a, b in zip(self.first[:-1].tolist(), self.first[1:].tolist()):
             if b - a >= WINDOW_WORDS:
-                ends = [end for end, _ in automaton.iter(tuple(ids[a:b].tolist()))]
-                found.append(np.array(ends, np.int64) + (a - PHRASE_WORDS + 1))
-        return np.concatenate(found) if found else at[:0]
+                found += [end for end, _ in automaton.iter(text, a * size, b * size)]
+        return np.array(found, np.int64) // size - (PHRASE_WORDS - 1)
+
+    def _spelled(self) -> tuple[str, int]:
+        """All words as numbers of equally many digits, and how many.
 
+        A node of the automaton looks through its children one by one, so it must not have one for every word.  First
+        digits have signs of their own; a match can only begin with a word.
+        """
+        _, ids = np.unique(self.words, return_inverse=True)
+        size = 1
+        while DIGITS**size < len(ids):
+            size += 1
+        digits = ids[:, None] // DIGITS ** np.arange(size) % DIGITS + 48
+        digits[:, 0] += DIGITS
+        return digits.astype(np.uint32).tobytes().decode("utf-32-le"), size
 
     def without(self, removed: np.ndarray) -> list[str]:
         """Each document's words that are not ``removed``, joined by one space."""
