@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 from pyspark.sql.window import Window
 
 from launchpulse.functions.dates import parse_release_date, snapshot_key
@@ -35,7 +35,9 @@ def typed(df: DataFrame, name: str, target: str) -> Column:
             col = F.nanvl((F.trim(col) if text else col).try_cast("double"), F.lit(None).cast("double"))
         col = col.try_cast(target)
     elif target == "string":
-        col = col.cast("string")
+        # Release dates may be parsed already; as ISO dates they parse again to the same day.
+        dated = isinstance(source, (DateType, TimestampType))
+        col = F.date_format(col, "yyyy-MM-dd") if dated else col.cast("string")
     else:
         col = (F.trim(col) if text else col).try_cast(target)
     return col.alias(name)
@@ -112,9 +114,10 @@ def chronological_history(df: DataFrame, n: int | None = None) -> DataFrame:
     A preview is a top-k (``TakeOrderedAndProject``).  The full ordering is
     numbered without a global window: rows are bucketed by exact poll time and
     a block of ``seq`` (an order-preserving key, so a collection of any size
-    splits into blocks of at most ``SEQ_BLOCK`` ids), bucket sizes give each
-    bucket's offset through a small ordered table, and rows are numbered
-    inside their bucket.
+    splits into blocks of at most ``SEQ_BLOCK`` ids).  A bucket's offset is the
+    number of rows of earlier days, from a window with one row per day, plus
+    that of earlier buckets of its own day; rows are numbered inside their
+    bucket.
     """
     rows = df.where(F.col("app_id").isNotNull()).select("app_id", "timestamp", "player_count", "seq")
     order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc_nulls_last()]
@@ -126,11 +129,15 @@ def chronological_history(df: DataFrame, n: int | None = None) -> DataFrame:
     )
     buckets = ["_b_ts", "_b_seq"]
     sizes = bucketed.groupBy(*buckets).agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
+    sizes = sizes.withColumn("_day", F.to_date("_b_ts"))
+    days = sizes.groupBy("_day").agg(F.sum("_n").alias("_d")).select(
+        F.col("_day").alias("_of"), (F.sum("_d").over(Window.orderBy(F.col("_day").asc_nulls_last())) - F.col("_d")).alias("_before")
+    )
+    in_day = Window.partitionBy("_day").orderBy(F.col("_b_ts").asc_nulls_last(), F.col("_b_seq").asc_nulls_last())
+    offsets = sizes.join(days, F.col("_day").eqNullSafe(F.col("_of"))).select(
         F.col("_b_ts").alias("_o_ts"),
         F.col("_b_seq").alias("_o_seq"),
-        (F.sum("_n").over(Window.orderBy(F.col("_b_ts").asc_nulls_last(), F.col("_b_seq").asc_nulls_last()))
-         - F.col("_n")).alias("_offset"),
+        (F.col("_before") + F.sum("_n").over(in_day) - F.col("_n")).alias("_offset"),
     )
     local = F.row_number().over(Window.partitionBy(*buckets).orderBy(*order))
     joined = bucketed.join(

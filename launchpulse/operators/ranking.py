@@ -61,10 +61,9 @@ def latest_snapshot(history: DataFrame, as_of: str | None = None) -> DataFrame:
     h = clean_history(history, ["app_id", "name", "category", "timestamp", "player_count", "seq"])
     if as_of:
         h = h.where(F.col("timestamp") <= F.to_timestamp(F.lit(as_of)))
-    keyed = h.withColumn("_key", snapshot_key("timestamp"))
-    latest = keyed.agg(F.max("_key").alias("_key"))
-    # One row: the broadcast is bounded by construction.
-    return keyed.join(F.broadcast(latest), "_key", "left_semi").drop("_key")
+    latest = h.agg(F.date_trunc("minute", F.max("timestamp"))).first()[0]
+    # A plain bound on the stored column is pushed down to the scan.
+    return h.where(F.col("timestamp") >= F.lit(latest)) if latest else h.limit(0)
 
 
 def top_game_per_snapshot(history: DataFrame) -> DataFrame:

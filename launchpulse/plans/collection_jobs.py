@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators import signals as sg
@@ -12,6 +13,7 @@ from launchpulse.operators.conform import conform_history
 from launchpulse.schemas import SNAPSHOT_NAMES
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources import payloads as pl
+from launchpulse.sources.snapshot_files import read_history_table, write_load
 from launchpulse.sources.tables import read_table
 
 
@@ -21,7 +23,9 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def steam_app_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pl.steam_app_list(_responses(spark, tables_dir))
+    use_utc(spark)
+    pages = read_table(spark, tables_dir, "store_app_lists").withColumn("source", F.lit("steam_app_list"))
+    return pl.steam_app_list(pages)
 
 
 def steam_app_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +114,7 @@ def write_snapshots(snapshots: DataFrame, table_dir: str) -> None:
     a collection twice.
     """
     (
-        snapshots.withColumn("snapshot_key", snapshot_key("timestamp"))
+        snapshots.withColumn("snapshot_key", snapshot_key("timestamp")).hint("rebalance", "snapshot_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_key")
@@ -122,20 +126,25 @@ def read_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*SNAPSHOT_NAMES)
 
 
-def append_to_history(spark: SparkSession, snapshots: DataFrame, history_dir: str) -> DataFrame:
-    """Add assembled snapshots to a conformed history table (release dates parsed), per minute key."""
-    rows = conform_history(snapshots)
-    write_snapshots(rows, history_dir)
-    return spark.read.parquet(history_dir)
+def append_to_history(spark: SparkSession, snapshots: DataFrame, history_dir: str, load_id: str = "collections") -> DataFrame:
+    """Add assembled snapshots to a conformed history table; a rerun of the same load replaces only its own rows."""
+    write_load(conform_history(snapshots), history_dir, load_id)
+    return read_history_table(spark, history_dir)
+
 
+def build_snapshot_job(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Assemble every collection's snapshot, store it by minute key, add it to the history and return the stored rows.
 
-def build_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assemble every collection's snapshot, store it by minute key and return the stored rows."""
+    ``history_dir`` is the history table to extend; by default a new one is begun in the session's work folder.
+    """
     snaps = sg.build_snapshot(
         _responses(spark, tables_dir),
         read_table(spark, tables_dir, "game_catalog"),
         read_table(spark, tables_dir, "platform_overrides"),
     )
-    table = os.path.join(work_dir(spark, "snapshots"), "snapshots")
+    work = work_dir(spark, "snapshots")
+    table = os.path.join(work, "snapshots")
     write_snapshots(snaps, table)
-    return read_snapshots(spark, table)
+    stored = read_snapshots(spark, table)
+    append_to_history(spark, stored, history_dir or os.path.join(work, "history"))
+    return stored

@@ -1,7 +1,6 @@
 """Modelling jobs: prepare the launch-feature table, train, score, rank and save forecasts.
 
-Training the three models is the expensive step, so a session keeps the
-trained pipelines of a table folder and every report on them reuses them.
+Every job reads the history as it is now and fits only the models it reports on.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from launchpulse.operators.features import launch_features
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources.tables import read_table
 
-_TRAINED: dict = {}
-
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -27,18 +24,7 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> mdl.Prepared:
-    key = ("prep", id(spark), os.path.abspath(tables_dir))
-    if key not in _TRAINED:
-        _TRAINED[key] = mdl.prepare(_features(spark, tables_dir))
-    return _TRAINED[key]
-
-
-def _trained(spark: SparkSession, tables_dir: str):
-    key = ("models", id(spark), os.path.abspath(tables_dir))
-    if key not in _TRAINED:
-        p = _prepared(spark, tables_dir)
-        _TRAINED[key] = mdl.train_all(p)
-    return _TRAINED[key]
+    return mdl.prepare(_features(spark, tables_dir))
 
 
 def model_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +47,8 @@ def standardize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    _, preds, _ = _trained(spark, tables_dir)
-    return preds.where(F.col("model") == name).select("app_id", "label", "prediction")
+    p = _prepared(spark, tables_dir)
+    return mdl.score(mdl.fit_pipeline(p, name), mdl.test_rows(p))
 
 
 def linear_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,22 +64,20 @@ def gradient_boosting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pipelines, _, _ = _trained(spark, tables_dir)
-    new_rows = mdl.test_rows(_prepared(spark, tables_dir)).drop("label")
-    return mdl.score(pipelines["linear_regression"], new_rows)
+    p = _prepared(spark, tables_dir)
+    return mdl.score(mdl.fit_pipeline(p, "linear_regression"), mdl.test_rows(p).drop("label"))
 
 
 def feature_importances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pipelines, _, _ = _trained(spark, tables_dir)
     p = _prepared(spark, tables_dir)
-    trees = {k: pipelines[k] for k in ("random_forest", "gradient_boosting")}
+    trees = {k: mdl.fit_pipeline(p, k) for k in ("random_forest", "gradient_boosting")}
     return mdl.feature_importances(spark, trees, p.features)
 
 
 def model_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train all three models, rank them by test RMSE, and save the best pipeline."""
     p = _prepared(spark, tables_dir)
-    pipelines, preds, seconds = _trained(spark, tables_dir)
+    pipelines, preds, seconds = mdl.train_all(p)
     board = mdl.leaderboard(p, preds, seconds).cache()
     best = board.where(F.col("rank") == 1).select("model").first()
     if best is not None:
@@ -104,7 +88,7 @@ def model_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the best pipeline, load it back, and score the test titles with both."""
     p = _prepared(spark, tables_dir)
-    pipelines, preds, seconds = _trained(spark, tables_dir)
+    pipelines, preds, seconds = mdl.train_all(p)
     best = mdl.leaderboard(p, preds, seconds).where(F.col("rank") == 1).select("model").first()["model"]
     path = os.path.join(work_dir(spark, "model-roundtrip"), "pipeline")
     pipelines[best].write().overwrite().save(path)

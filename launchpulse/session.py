@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     same code also runs on a laptop.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="launchpulse-")
         spark.conf.set(CHECKPOINT_CONF, root)

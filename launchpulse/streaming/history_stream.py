@@ -5,12 +5,11 @@ cleans them and appends to the history table partitioned by minute key; the
 file sink's commit log and the checkpoint make every row land exactly once
 across stops and restarts.
 
-The summary stream aggregates 12-hour collection windows in two stateful
-steps (per window and title, then per window), so distinct titles are counted
-exactly without holding a set per window.  A row counts only if it landed
-within a grace period after its window closed; the watermark on poll time
-uses the same grace, so state for closed windows is dropped and each window
-is emitted once, when final.
+The summary stream covers 12-hour collection windows.  A row counts only if it
+landed within a grace period after its window closed.  Each micro-batch adds
+one partial row per window and title under its batch id, and reading combines
+the partials, so one poll with a wrong date cannot close any other window and
+a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -56,41 +55,36 @@ def start_history_ingest(
     return writer.start()
 
 
-def collection_summary(rows: DataFrame, window: str = "12 hours", grace: str = "24 hours") -> DataFrame:
-    """Per collection window: rows, distinct titles, total players and the top title (streaming or batch).
-
-    Rows without a title id still advance the watermark (a filter on them
-    would be pushed below it), so they are grouped but never counted.
-    """
-    w = F.window("timestamp", window)
-    timed = rows.withWatermark("timestamp", grace).where(F.col("timestamp").isNotNull())
-    counted = timed.withColumn("w", w).where(F.col("landed_at") < F.col("w.end") + F.expr(f"INTERVAL {grace}"))
-    per_title = counted.groupBy(F.col("w"), "app_id").agg(
-        F.count("*").alias("rows"),
-        F.sum("player_count").alias("players"),
-        F.max("player_count").alias("peak"),
-    )
-    valid = F.col("app_id").isNotNull()
-    per_window = per_title.groupBy(F.window(F.window_time("w"), window).alias("win")).agg(
-        F.sum(F.when(valid, F.col("rows"))).alias("rows"),
-        F.count_if(valid).alias("games"),
-        F.sum(F.when(valid, F.col("players"))).alias("total_players"),
-        F.max_by("app_id", F.when(valid, F.struct(F.col("peak"), (-F.col("app_id")).alias("neg_id")))).alias(
-            "top_app_id"
-        ),
-        F.max(F.when(valid, F.col("peak"))).alias("top_players"),
+def title_partials(rows: DataFrame, window: str = "12 hours", grace: str = "24 hours") -> DataFrame:
+    """Counted polls per window and title; rows without a time or title, and those that landed too late, don't count."""
+    return (
+        rows.where(F.col("timestamp").isNotNull() & F.col("app_id").isNotNull())
+        .withColumn("w", F.window("timestamp", window))
+        .where(F.col("landed_at") < F.col("w.end") + F.expr(f"INTERVAL {grace}"))
+        .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "app_id")
+        .agg(F.count("*").alias("rows"), F.sum("player_count").alias("players"), F.max("player_count").alias("peak"))
     )
-    return per_window.where(F.col("rows") > 0).select(
-        F.col("win.start").alias("window_start"),
-        F.col("win.end").alias("window_end"),
-        F.col("rows").cast("bigint"),
-        F.col("games").cast("bigint"),
-        F.col("total_players").cast("bigint"),
-        F.col("top_app_id").cast("bigint"),
-        F.col("top_players").cast("bigint"),
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Per window: rows, distinct titles, total players and the title with the highest peak (ties to the lower id)."""
+    window = ["window_start", "window_end"]
+    titles = partials.groupBy(*window, "app_id").agg(
+        F.sum("rows").alias("rows"), F.sum("players").alias("players"), F.max("peak").alias("peak"))
+    return titles.groupBy(*window).agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("games"),
+        F.sum("players").alias("total_players"),
+        F.max_by("app_id", F.struct("peak", -F.col("app_id"))).alias("top_app_id"),
+        F.max("peak").alias("top_players"),
     )
 
 
+def collection_summary(rows: DataFrame, window: str = "12 hours", grace: str = "24 hours") -> DataFrame:
+    """The summary of a whole table of landed rows."""
+    return combine_partials(title_partials(rows, window, grace))
+
+
 def start_collection_summary(
     spark: SparkSession,
     landing_dir: str,
@@ -99,13 +93,20 @@ def start_collection_summary(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each final window's summary to a Parquet table."""
-    summary = collection_summary(landed_rows(spark, landing_dir, max_files_per_trigger))
+    """Keep the partial counts of all windows in ``out_dir``, a folder per micro-batch."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (title_partials(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
+
     writer = (
-        summary.writeStream.format("parquet")
-        .option("path", out_dir)
+        landed_rows(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_collection_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per window with at least one counted row, from all batches so far."""
+    return combine_partials(spark.read.parquet(out_dir).drop("batch_id"))

@@ -57,15 +57,16 @@ def test_summary_stream_equals_batch_rule(spark):
     rows = sorted(_rows(), key=lambda r: r[6])
     _land(spark, rows[:9], landing, "a")
     history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
-    # Made-up heartbeat rows without an id, far later, close every open window.
-    far = dt.datetime(2030, 1, 1)
-    beats = [(None, None, None, far + dt.timedelta(days=i), 0, 1000 + i, far + dt.timedelta(days=i)) for i in range(3)]
+    # Made-up poll with a wrong date years ahead: it must not close any other window.
+    far = dt.datetime(2031, 1, 1)
+    ahead = (1, "T1", "trending", far, 7, 1000, rows[9][6])
+    _land(spark, [ahead], landing, "ahead")
+    history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
     _land(spark, rows[9:], landing, "b")
-    for i, b in enumerate(beats):
-        _land(spark, [b], landing, f"hb{i}")
-        history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
-    got = {r["window_start"]: r for r in spark.read.parquet(out).collect()}
-    assert len(got) == 6
+    rows = [*rows, ahead]
+    history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
+    got = {r["window_start"]: r for r in history_stream.read_collection_summary(spark, out).collect()}
+    assert len(got) == 7
     first = got[dt.datetime(2025, 3, 1, 0, 0)]
     # The late row is not counted; the row without an id is not counted either.
     assert (first["rows"], first["games"], first["total_players"], first["top_app_id"]) == (3, 3, 600, 3)
