@@ -139,8 +139,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Repeated rows are near-duplicates too, so one of them stays.
     """
-    kept = _grouped(docs).where(F.col("doc") == F.col("group")).select("doc").distinct()
-    return docs.withColumn("doc", _number()).join(kept, "doc", "left_semi").dropDuplicates(["doc", "text"]).drop("doc")
+    kept = _grouped(docs).where(F.col("doc") == F.col("group")).select(F.col("doc").alias("_doc")).distinct()
+    return docs.withColumn("_doc", _number()).join(kept, "_doc", "left_semi").dropDuplicates(["_doc", "text"]).drop("_doc")
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -47,13 +47,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("row_key").agg(F.collect_set("start").alias("starts"))
     )
     removed = F.expr("array_distinct(flatten(transform(starts, s -> array(s, s + 1, s + 2))))")
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), cut), i -> lines[i])")
+    kept = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _cut), i -> _lines[i])")
+    columns = {
+        "text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "n_lines": F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("long"),
+        "n_removed": F.greatest(F.coalesce(F.size("_cut"), F.lit(0)), F.lit(0)).cast("long"),
+    }
     return (
-        docs.select("*", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.split("text", "\n", -1).alias("lines"))
-        .join(covered.select("row_key", removed.alias("cut")), "row_key", "left")
-        .select(*rest, F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-                F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-                F.coalesce(F.size("cut"), F.lit(0)).cast("long").alias("n_removed"))
-        .select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
+        docs.withColumns({"_row": row_key(F.col("doc_id"), F.col("text")), "_lines": F.split("text", "\n", -1)})
+        .join(covered.select(F.col("row_key").alias("_row"), removed.alias("_cut")), "_row", "left")
+        .withColumns(columns).select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
     )

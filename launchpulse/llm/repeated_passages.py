@@ -35,9 +35,9 @@ class Shard:
     """The documents of one shard in order of their ids: word hashes, and where each document's words begin."""
 
     def __init__(self, docs: pa.Table):
-        order = np.argsort(docs["doc"].to_numpy(), kind="stable")
+        order = np.argsort(docs["_doc"].to_numpy(), kind="stable")
         self.docs = docs.take(order).combine_chunks()
-        self.ids = self.docs["doc"].to_numpy()
+        self.ids = self.docs["_doc"].to_numpy()
         self.chunks, hashes, first = [], [], [np.zeros(1, np.int64)]
         for batch in self.docs.to_batches():
             for chunk in text_chunks(batch, "text"):
@@ -161,11 +161,11 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     """
     shards = shard_count(docs, "text", shard_bytes)
     rest = docs.drop("n_words", "n_removed")
-    sharded = rest.withColumn("doc", doc_order(F.col("doc_id"))).withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
+    sharded = rest.withColumn("_doc", doc_order(F.col("doc_id"))).withColumn("_shard", F.pmod(F.xxhash64("_doc"), F.lit(shards)))
 
     def sample(rows: pa.Table) -> pa.Table:
         keys, n = np.unique(Shard(rows).phrases()[1], return_counts=True)
-        return _sent(rows["shard"][0].as_py(), shards, keys, again=(n > 1).astype(np.uint8))
+        return _sent(rows["_shard"][0].as_py(), shards, keys, again=(n > 1).astype(np.uint8))
 
     def recurring(rows: pa.Table) -> pa.Table:
         keys, again, shard = unpack(rows, "keys", U64), unpack(rows, "again", np.uint8), _shard_of(rows, "keys")
@@ -190,7 +190,7 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
         order, group, later = firsts(keys, ids, places)
         first = order[np.unique(group)]
         again = np.bincount(group, later, minlength=len(group))[np.unique(group)] > 0
-        return _sent(rows["shard"][0].as_py(), shards, keys[first], docs=ids[first], starts=places[first], again=again.astype(np.uint8))
+        return _sent(rows["_shard"][0].as_py(), shards, keys[first], docs=ids[first], starts=places[first], again=again.astype(np.uint8))
 
     def compare(rows: pa.Table) -> pa.Table:
         keys, again, shard = unpack(rows, "keys", U64), unpack(rows, "again", np.uint8), _shard_of(rows, "keys")
@@ -215,19 +215,19 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
         removed = np.cumsum(removed[:-1]) > 0
         n = np.diff(shard.first)
         gone = np.diff(np.concatenate([[0], np.cumsum(removed)])[shard.first])
-        out = shard.docs.drop_columns(["doc", "shard"])
+        out = shard.docs.drop_columns(["_doc", "_shard"])
         out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(shard.without(removed), pa.string()))
         return out.append_column("n_words", pa.array(n)).append_column("n_removed", pa.array(gone))
 
     to = "target long, keys binary"
     phrases = (
-        sharded.groupBy("shard").applyInArrow(sample, f"shard long, {to}, again binary")
+        sharded.groupBy("_shard").applyInArrow(sample, f"shard long, {to}, again binary")
         .groupBy("target").applyInArrow(recurring, to)
     )
     repeats = (
-        sharded.groupBy("shard").cogroup(phrases.groupBy("target"))
+        sharded.groupBy("_shard").cogroup(phrases.groupBy("target"))
         .applyInArrow(locate, f"shard long, {to}, docs binary, starts binary, again binary")
         .groupBy("target").applyInArrow(compare, f"{to}, later binary")
     )
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "n_words long", "n_removed long"])
-    return sharded.groupBy("shard").cogroup(repeats.groupBy("target")).applyInArrow(cut, schema)
+    return sharded.groupBy("_shard").cogroup(repeats.groupBy("target")).applyInArrow(cut, schema)

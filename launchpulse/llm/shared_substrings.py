@@ -40,9 +40,9 @@ class Pieces:
     """The documents of a shard by id, and their pieces: each gram's windows, first to last, with the text they cover."""
 
     def __init__(self, docs: pa.Table):
-        order = np.argsort(docs["doc"].to_numpy(), kind="stable")
+        order = np.argsort(docs["_doc"].to_numpy(), kind="stable")
         self.docs = docs.take(order).combine_chunks()
-        ids = self.docs["doc"].to_numpy()
+        ids = self.docs["_doc"].to_numpy()
         self.data, parts, base, row = [], [], 0, 0
         bounds = [np.zeros(1, np.int64)]
         for batch in self.docs.to_batches():
@@ -108,7 +108,7 @@ class Pieces:
         size = np.diff(self.bounds)
         cuts = np.append(0, np.cumsum(size - gone)).astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(cuts), pa.py_buffer(self.data[~removed])])
-        out = self.docs.drop_columns(["doc", "shard", "text"])
+        out = self.docs.drop_columns(["_doc", "_shard", "text"])
         for name, values in (("kept", kept), ("n_bytes", size), ("n_removed", gone), ("n_spans", runs)):
             out = out.append_column(name, values if isinstance(values, pa.Array) else pa.array(values.astype(np.int64)))
         return out
@@ -187,10 +187,10 @@ def remove_shared_substrings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     """
     shards = shard_count(docs, "text", shard_bytes)
     rest = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    sharded = rest.withColumn("doc", doc_order(F.col("doc_id"))).withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
+    sharded = rest.withColumn("_doc", doc_order(F.col("doc_id"))).withColumn("_shard", F.pmod(F.xxhash64("_doc"), F.lit(shards)))
 
     def sent(rows: pa.Table, batch: pa.RecordBatch) -> pa.Table:
-        shard = rows["shard"][0].as_py() if rows.num_rows else 0
+        shard = rows["_shard"][0].as_py() if rows.num_rows else 0
         return pa.table({"shard": np.full(batch.num_rows, shard)} | {n: batch[n] for n in batch.schema.names})
 
     def ask_grams(rows: pa.Table) -> pa.Table:
@@ -231,15 +231,15 @@ def remove_shared_substrings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
 
     told = "shard long, target long, answer binary"
     grams = (
-        sharded.groupBy("shard").applyInArrow(ask_grams, "shard long, target long, keys binary, several binary")
+        sharded.groupBy("_shard").applyInArrow(ask_grams, "shard long, target long, keys binary, several binary")
         .groupBy("target").applyInArrow(tell_grams, told).withColumn("kind", F.lit("grams"))
     )
     pieces = (
-        sharded.groupBy("shard").cogroup(grams.groupBy("shard"))
+        sharded.groupBy("_shard").cogroup(grams.groupBy("shard"))
         .applyInArrow(ask_pieces, "shard long, target long, counts binary, ats binary, docs binary, texts binary")
         .groupBy("target").applyInArrow(tell_pieces, told).withColumn("kind", F.lit("pieces"))
     )
     schema = ", ".join([
         *(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.drop("text").schema),
         "kept binary", "n_bytes long", "n_removed long", "n_spans long"])
-    return sharded.groupBy("shard").cogroup(grams.union(pieces).groupBy("shard")).applyInArrow(cut, schema)
+    return sharded.groupBy("_shard").cogroup(grams.union(pieces).groupBy("shard")).applyInArrow(cut, schema)
