@@ -116,12 +116,13 @@ def training_order(docs: DataFrame) -> DataFrame:
     A document that is taken in part brings its first words, joined by one space.  Documents that are not taken are
     left out.
     """
-    whole = docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole"))
+    # working columns must not meet the caller's
+    held = {c: c if c in ("doc_id", "source", "text") else f"_{k}" for k, c in enumerate(docs.columns)}
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("use.words").cast("int"))
     text = F.when(F.col("use.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
     return (
-        _planned(whole).select("*", F.explode("uses").alias("use"))
-        .withColumn("whole", F.col("whole").withField("text", text))
+        _planned(docs.withColumnsRenamed(held)).select("*", F.explode("uses").alias("use"))
+        .withColumn("text", text)
         .orderBy("use.due", "doc_id")
-        .select("whole.*")
+        .select(*(F.col(name).alias(c) for c, name in held.items()))
     )
