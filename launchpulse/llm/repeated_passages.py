@@ -89,7 +89,8 @@ class Shard:
         found = []
         for a, b in zip(self.first[:-1].tolist(), self.first[1:].tolist()):
             if b - a >= WINDOW_WORDS:
-                found += [end for end, _ in automaton.iter(text, a * size, b * size)]
+                # a search copies all of the string it is given, so it gets one document only
+                found += [end + a * size for end, _ in automaton.iter(text[a * size : b * size])]
         return np.array(found, np.int64) // size - (PHRASE_WORDS - 1)
 
     def _spelled(self) -> tuple[str, int]:
