@@ -4,8 +4,8 @@ Only suffixes at local minima (a byte smaller than the one before, up to the nex
 named by induction over their pieces, and pairs of names are renamed, level by level, until names cover the wanted depth.
 All other suffixes follow: removing suffixes from the queues in order also gives the order of those that start one byte
 earlier.  There is one first-in-first-out queue for each byte value; as a byte's turn comes exactly once, these queues
-together are a priority queue, and each hands over whole arrays.  Each suffix leaves with the length of the prefix it has in common with the
-one before it.
+together are a priority queue, and each hands over whole arrays.  Neighbours in the final order are compared by 64-bit
+hashes of their first values.  The finished order itself is held in memory.
 """
 
 from __future__ import annotations

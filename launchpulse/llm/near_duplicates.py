@@ -9,6 +9,9 @@ Inside a bucket of candidates, all are first compared with one centre only, the
 which in a group of edited copies is the text they come from.  Members that this leaves outside the centre's group are
 then compared with all members of other groups, so no link that could join two groups is lost, and those that are
 connected already never meet in pairs.
+
+Banding is a matter of chance: two documents of exactly 80 % similarity share no band, and so are missed, about once in
+70,000 cases, and more similar ones far less often.
 """
 
 from __future__ import annotations
