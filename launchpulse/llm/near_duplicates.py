@@ -8,7 +8,9 @@ decide.  Equal sets are one document from the start.
 Inside a bucket of candidates, all are first compared with one centre only, the member with the most candidates overall,
 which in a group of edited copies is the text they come from.  Members that this leaves outside the centre's group are
 then compared with all members of other groups, so no link that could join two groups is lost, and those that are
-connected already never meet in pairs.
+connected already never meet in pairs.  Nor do those whose parity sketches differ in more places than linked sets can:
+a sketch has one bit for each of ``SKETCH_BITS`` classes of shingles, set when the document holds an odd number of them, so
+each shingle that only one of two documents has changes at most one bit.
 
 Banding is a matter of chance: two documents of exactly 80 % similarity share no band, and so are missed, about once in
 70,000 cases, and more similar ones far less often.
@@ -31,6 +33,7 @@ from launchpulse.session import checkpoint_root
 SHINGLE_WORDS = 2
 BANDS, BAND_PLACES = 28, 5
 PERCENT = 80
+SKETCH_BITS = 1024
 STEPS = mix(np.arange(1, BANDS * BAND_PLACES + 1, dtype=U64))
 
 
@@ -79,6 +82,12 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each class of shingles one bit, whether the set holds an odd number of them."""
+    counts = np.bincount((mix(shingles) % U64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(U64)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
     flat = np.concatenate(values) if values else np.zeros(0, U64)
@@ -102,7 +111,18 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch, "text"):
-            yield pa.record_batch({"doc": batch.column("doc")[chunk.first : chunk.last], "shingles": _lists(shingle_sets(chunk))})
+            sets = shingle_sets(chunk)
+            yield pa.record_batch({
+                "doc": batch.column("doc")[chunk.first : chunk.last],
+                "shingles": _lists(sets),
+                "sketch": _lists([parity_sketch(s) for s in sets]),
+            })
+
+
+def _may_link(sketch: str, n: str, other_sketch: str, other_n: str) -> Column:
+    """False only for two sets that differ in too many shingles to be linked."""
+    apart = sum(F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other_sketch)[i])) for i in range(SKETCH_BITS // 64))
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col(n) + F.col(other_n))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -162,7 +182,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
         F.max_by("head", F.struct("weight", -F.col("head"))).alias("centre"))
     buckets = met.drop("size").join(centres, ["band", "key"]).checkpoint()
     heads = buckets.select(F.col("head").alias("doc")).distinct()
-    sets = texts.join(heads, "doc").mapInArrow(_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]).checkpoint()
+    sets = texts.join(heads, "doc").mapInArrow(
+        _sets, "doc long, shingles array<long>, sketch array<long>").dropDuplicates(["doc"]).checkpoint()
     links = _confirmed(
         buckets.where("head != centre").select(F.least("centre", "head").alias("a"), F.greatest("centre", "head").alias("b"))
         .distinct(), sets).checkpoint()
@@ -173,11 +194,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .select("band", "key", "head", "n_shingles", F.coalesce("head_group", "head").alias("group"),
                 F.coalesce("centre_group", "centre").alias("main")).checkpoint()
     )
-    outside = placed.where("group != main").select(
-        "band", "key", F.col("head").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("n_other"))
-    rest = outside.join(placed, ["band", "key"]).where(
+    split = placed.where("group != main").select("band", "key").distinct()
+    sketched = placed.join(split, ["band", "key"], "left_semi").join(
+        sets.select(F.col("doc").alias("head"), "sketch"), "head").checkpoint()
+    outside = sketched.where("group != main").select(
+        "band", "key", F.col("head").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("n_other"),
+        F.col("sketch").alias("other_sketch"))
+    rest = outside.join(sketched, ["band", "key"]).where(
         (F.col("group") != F.col("other_group"))
         & (100 * F.least("n_shingles", "n_other") >= PERCENT * F.greatest("n_shingles", "n_other"))
+        & _may_link("sketch", "n_shingles", "other_sketch", "n_other")
     ).select(F.least("head", "other").alias("a"), F.greatest("head", "other").alias("b")).distinct()
     more = _confirmed(rest, sets).checkpoint()
     if not more.isEmpty():

@@ -105,6 +105,25 @@ def test_signatures_estimate_similarity():
     assert abs((one == two).mean() - 0.5) < 0.15
 
 
+def test_sketches_never_part_linked_sets(spark):
+    """Sets around the limit of similarity, some with an equal part and some of other sizes."""
+    rng = np.random.default_rng(3)
+    rows, linked = [], []
+    for size in (1, 4, 9, 45, 90, 900, 5000):
+        for differ in (0, 1, size // 9, size // 9 + 1, size // 4, size // 4 + 1, size):
+            for added in (0, differ):
+                pool = rng.integers(0, 1 << 63, size + added, dtype=np.uint64)
+                a, b = pool[:size], pool[min(differ, size + added - 1):]
+                both = len(np.intersect1d(a, b))
+                linked.append(100 * both >= 80 * (len(a) + len(b) - both))
+                sketch = lambda x: near_duplicates.parity_sketch(x).view(np.int64).tolist()
+                rows.append((len(rows), sketch(a), len(a), sketch(b), len(b)))
+    pairs = spark.createDataFrame(rows, "i int, a array<long>, n_a long, b array<long>, n_b long")
+    may = [r[0] for r in pairs.orderBy("i").select(near_duplicates._may_link("a", "n_a", "b", "n_b")).collect()]
+    assert all(m for m, is_linked in zip(may, linked) if is_linked)
+    assert 10 < sum(linked) and sum(may) < len(may) - 10
+
+
 def test_repeated_lines_keep_the_first_place(spark):
     passage = "a b\nc d\ne f\ng h"
     rows = [(2, f"new\n{passage}\nend"), (1, passage), (3, f"{passage}\n{passage}"), (4, None), (5, "\n\n\n\n"), (None, passage)]
