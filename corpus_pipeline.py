@@ -16,6 +16,9 @@ from launchpulse.llm import curriculum_mix, jobs, near_duplicates, piece_lattice
 from launchpulse.session import work_dir
 from launchpulse.sources.tables import read_table
 
+#: Near-duplicates share runs of five words; shorter runs would also link documents that only use the same phrases.
+SHINGLE_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -35,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SHINGLE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

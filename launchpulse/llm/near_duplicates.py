@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by SuperMinHash, banding, exact confirmation and connected components.
 
-A document is the set of its two-word shingles, lower-cased.  SuperMinHash gives every shingle a random rank at each of
+A document is the set of its shingles, runs of a given number of words (two unless told otherwise), lower-cased.  SuperMinHash gives every shingle a random rank at each of
 the signature's places, one permutation step at a time, and stops as soon as no later step can lower a place; long
 documents need one or two steps.  Documents that agree on all places of a band are candidates, and their full sets
 decide.  Equal sets are one document from the start.
@@ -19,6 +19,7 @@ Banding is a matter of chance: two documents of exactly 80 % similarity share no
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +95,10 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(flat.view(np.int64)))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch, "text"):
-            sets = shingle_sets(chunk)
+            sets = shingle_sets(chunk, words)
             keys = band_keys(np.stack([super_minhash(s) for s in sets]))
             yield pa.record_batch({
                 "doc": batch.column("doc")[chunk.first : chunk.last],
@@ -108,10 +109,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch, "text"):
-            sets = shingle_sets(chunk)
+            sets = shingle_sets(chunk, words)
             yield pa.record_batch({
                 "doc": batch.column("doc")[chunk.first : chunk.last],
                 "shingles": _lists(sets),
@@ -143,35 +144,35 @@ def _number() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST) - F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id in the group) and ``kept`` (whether it is that one).
 
-    Needs ``doc_id`` and ``text``; other columns are ignored.  Two documents are linked when their shingle sets share 80 %
-    of their union; a group is all that links reach.  NULL and empty texts, and those without words, have an empty set
+    Needs ``doc_id`` and ``text``; other columns are ignored.  Two documents are linked when their sets of shingles of
+    ``words`` words share 80 % of their union; a group is all that links reach.  NULL and empty texts, and those without words, have an empty set
     and stand alone.  Rows that share an id are one document, and each gets a result.  Rows without an id come after all
     others; a group of such rows only has no ``component_id``.  An empty table gives an empty result.
     """
     named = lambda column: F.when(F.col(column) <= UNNAMED, F.col(column))
-    return _grouped(docs).select(
+    return _grouped(docs, words).select(
         named("doc").alias("doc_id"), "n_shingles", named("group").alias("component_id"),
         (F.col("doc") == F.col("group")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents with one of each group of near-duplicates, the one with the smallest id; columns stay as they are.
 
     Repeated rows are near-duplicates too, so one of them stays.
     """
-    kept = _grouped(docs).where(F.col("doc") == F.col("group")).select(F.col("doc").alias("_doc")).distinct()
+    kept = _grouped(docs, words).where(F.col("doc") == F.col("group")).select(F.col("doc").alias("_doc")).distinct()
     return docs.withColumn("_doc", _number()).join(kept, "_doc", "left_semi").dropDuplicates(["_doc", "text"]).drop("_doc")
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
+def _grouped(docs: DataFrame, words: int) -> DataFrame:
     """Number of each row's document, size of its set, and the smallest number in its group."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(_number().alias("doc"), "text")
     signed = texts.mapInArrow(
-        _signatures, "doc long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+        partial(_signatures, words=words), "doc long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("head"), F.first("bands").alias("bands"))
     members = classes.select("head", "n_shingles", F.posexplode("bands").alias("band", "key"))
@@ -183,7 +184,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     buckets = met.drop("size").join(centres, ["band", "key"]).checkpoint()
     heads = buckets.select(F.col("head").alias("doc")).distinct()
     sets = texts.join(heads, "doc").mapInArrow(
-        _sets, "doc long, shingles array<long>, sketch array<long>").dropDuplicates(["doc"]).checkpoint()
+        partial(_sets, words=words), "doc long, shingles array<long>, sketch array<long>").dropDuplicates(["doc"]).checkpoint()
     links = _confirmed(
         buckets.where("head != centre").select(F.least("centre", "head").alias("a"), F.greatest("centre", "head").alias("b"))
         .distinct(), sets).checkpoint()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from launchpulse.llm import (
     curriculum_mix, exact_search, induced_sort, letter_model, line_first_cleaning, near_duplicates, page_text,
     piece_lattice, repeated_lines, repeated_passages, shared_substrings, toxicity,
@@ -99,6 +100,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.drop_near_duplicates(docs.union(docs)).count() == len(set(group.values())) + 2
 
 
+def test_pipeline_keeps_texts_that_share_short_phrases_only(spark):
+    """Swapped words change five shingles of five words each, but only two of two words."""
+    one = [f"w{k}" for k in range(100)]
+    other = [f"new{k}" if k % 25 == 12 else w for k, w in enumerate(one)]
+    rows = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other)), (3, " ".join(one))], "doc_id long, text string")
+    same = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(one[:-1]))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()) == [1, 2]
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, same, "").collect()] == [1]
+
+
 def test_signatures_estimate_similarity():
     shingles = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, two = (near_duplicates.super_minhash(s) for s in (shingles[:1500], shingles[500:]))
