@@ -91,9 +91,12 @@ class Rolling:
 BYTES, WORDS = Rolling(0x9E3779B97F4A7C15), Rolling(0xD1342543DE82EF95)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the index of each document's first word (with the total count last)."""
-    solid = SOLID[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the index of each document's first word (with the total count last).
+
+    ``inside`` tells for each byte whether it is part of a word.
+    """
+    solid = inside[data]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     start, end = solid.copy(), solid.copy()
     start[1:] &= ~solid[:-1]

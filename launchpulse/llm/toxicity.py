@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchpulse.llm.letter_model import LETTER, LetterModel, restored_texts, trigram_counts
-from launchpulse.llm.text_arrays import BYTE_CODES, BYTES, LOWER, U64, text_chunks
+from launchpulse.llm.letter_model import LetterModel, gram_counts, restored_texts
+from launchpulse.llm.text_arrays import BYTE_CODES, BYTES, LOWER, U64, text_chunks, word_spans
 
 SLOTS = 1 << 20
 #: Evidence of a word: itself, and its first bytes.
@@ -24,16 +24,13 @@ PREFIXES = (4, 5, 6)
 STRENGTHS = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0)
 SAMPLE_ROWS = 20_000
 
-IN_WORD = LETTER.copy()
-IN_WORD[128:] = True
+IN_WORD = np.zeros(256, bool)
+IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 
 def evidence(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all evidence, and the document number of each."""
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = IN_WORD[data]
-    edge = np.diff(inside)
-    starts, ends = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)
+    starts, ends, _ = word_spans(data, offsets, IN_WORD)
     doc = np.searchsorted(offsets, starts, side="right") - 1
     sums = BYTES.sums(BYTE_CODES[LOWER[data]])
     slots, docs = [BYTES.spans(sums, starts, ends) % U64(SLOTS)], [doc]
@@ -93,7 +90,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     The letter model counts all of ``docs``.  Labels are sampled by a hash of the id down to about ``sample_rows``; rows
     with a NULL in either column are ignored.  Without usable labels of both kinds every score is the base rate.
     """
-    letters = LetterModel(trigram_counts(docs))
+    letters = LetterModel(gram_counts(docs))
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
     n, toxic = usable.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -151,7 +148,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only ``text`` is read, whole.  A NULL or empty text scores like one without evidence.  Other columns stay; existing
     ones named ``score`` or ``predicted`` are replaced.  Repeated rows score alike.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the number of slots
+    held = docs.sparkSession.sparkContext.broadcast(model)
     rest = docs.drop("score", "predicted")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "score double", "predicted int"])
 

@@ -236,9 +236,25 @@ def test_toxicity_reads_disguised_words(spark):
     assert [r["predicted"] for r in got.orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("insult, disguised", [
+    ("idiot", ["idi07", "idio7", "1d10t!!", "i.d.i.o.t", "i-d-i-o-t", "i d i o t.", "i d i o t!", "a i d i o t", "*idi0t*", "IDIOOOT"]),
+    ("ass", ["a$$", "@$$", "@$$!"]), ("die", ["d i e", "d.1.e"]),
+])
+def test_disguises_of_all_forms_are_read(spark, insult, disguised):
+    # Made-up labels: one mild insult marks the toxic texts.
+    rng = np.random.default_rng(2)
+    rows = [(k, " ".join(rng.choice(WORDS, 30)) + (f" you {insult}" if k % 4 == 0 else " a"), int(k % 4 == 0)) for k in range(240)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    asked = [f"alpha {word} beta" for word in disguised] + ["alpha beta!! gamma*** 2024", "a b c"]
+    got = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+    toxic = {asked[r["doc_id"]]: r["predicted"] for r in got.collect()}
+    assert toxic == {text: int(k < len(disguised)) for k, text in enumerate(asked)}
+
+
 def test_letter_model_needs_no_text(spark):
     empty = spark.createDataFrame([], "text string")
-    assert letter_model.LetterModel(letter_model.trigram_counts(empty)).restore(b"m0r0n")
+    assert letter_model.LetterModel(letter_model.gram_counts(empty)).restore("m0r0n")
 
 
 @pytest.mark.parametrize("operator", [
