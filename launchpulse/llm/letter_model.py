@@ -3,7 +3,7 @@
 A disguised word is seen as the output of a noisy channel: letters may have become look-alike signs (``1d10t``), stand
 apart (``i d i o t``, ``i.d.i.o.t``) or be repeated (``idiooot``).  All letters that each sign can stand for form a lattice,
 in which a separator is either nothing or the end of a word, and the Viterbi path through it is the restored text.  The
-model counts sequences of the letters a-z, within words.
+model counts sequences of letters of any script, within words.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ LATIN = "abcdefghijklmnopqrstuvwxyz"
 #: Kind of each code point.
 OTHER, LETTER, SIGN, SPACE = range(4)
 KIND = np.fromiter(
-    (LETTER if c.isascii() and c.isalpha() else SPACE if c.isspace() else OTHER for c in map(chr, range(sys.maxunicode + 1))), np.uint8)
+    (LETTER if c.isalpha() else SPACE if c.isspace() else OTHER for c in map(chr, range(sys.maxunicode + 1))), np.uint8)
 KIND[[ord(c) for c in LOOKALIKES]] = SIGN
 
 
@@ -49,7 +49,7 @@ def gram_counts(docs: DataFrame, text: str = "text") -> dict[str, int]:
         total: Counter = Counter()
         for batch in batches:
             texts = pc.utf8_lower(pc.fill_null(batch.column(text).cast(pa.large_string()), ""))
-            words = pc.value_counts(pc.list_flatten(pc.split_pattern_regex(texts, "[^a-z]+")))
+            words = pc.value_counts(pc.list_flatten(pc.split_pattern_regex(texts, r"\PL+")))
             for word, n in zip(words.field(0).to_pylist(), words.field(1).to_pylist()):
                 if word:
                     word = f" {word} "
@@ -116,7 +116,7 @@ class LetterModel:
             c, run = word[k], 1
             while k + run < len(word) and word[k + run] == c:
                 run += 1
-            if c in LOOKALIKES or c in LATIN:
+            if c in LOOKALIKES or c.isalpha():
                 yield c, False
                 if run > 1:
                     yield c, run > 2

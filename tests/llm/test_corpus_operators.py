@@ -238,7 +238,8 @@ def test_toxicity_reads_disguised_words(spark):
 
 @pytest.mark.parametrize("insult, disguised", [
     ("idiot", ["idi07", "idio7", "1d10t!!", "i.d.i.o.t", "i-d-i-o-t", "i d i o t.", "i d i o t!", "a i d i o t", "*idi0t*", "IDIOOOT"]),
-    ("ass", ["a$$", "@$$", "@$$!"]), ("die", ["d i e", "d.1.e"]),
+    ("ass", ["a$$", "@$$", "@$$!"]), ("die", ["d i e", "d.1.e"]), ("débile", ["débi1e", "d é b i l e", "DÉBI1E", "d*bile"]),
+    ("дурак", ["д у р а к", "дурааак"]),
 ])
 def test_disguises_of_all_forms_are_read(spark, insult, disguised):
     # Made-up labels: one mild insult marks the toxic texts.
