@@ -4,7 +4,7 @@ Every element of a page gets a density: its characters outside links for each ta
 densities is largest for the element that directly holds the article's paragraphs.  The lowest density on the path from
 there up to ``<body>`` is the threshold: elements beside the path stay when they reach a share of it.  Menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments go first, by element, role and class name, so that a long
-comment thread cannot win.
+comment thread cannot win.  A class name alone never takes most of a page's text away, unless it names comments or consent.
 """
 
 from __future__ import annotations
@@ -33,41 +33,57 @@ INLINE = frozenset(
 CLOSED_BY_SAME = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
 DROPPED_TAGS = frozenset("nav footer aside form head dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu".split())
-#: Parts of class names and ids that mark what surrounds an article.
+#: Words of class names and ids that mark what surrounds an article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist comments consent cookie "
     "cookies copyright disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice overlay pager "
     "pagination popup promo recommended related replies respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Words that may stand beside those in a name; any other, as in ``has-sidebar``, makes the name say something else.
+NEUTRAL_NAMES = frozenset(
+    "area article bar block body bottom box container content entry inner item items left links list main outer page post "
+    "primary right secondary section site text top wrap wrapper".split())
+#: Names of what can be longer than the article.
+LONG_NAMES = frozenset("comment commentlist comments consent cookie cookies disqus gdpr replies respond".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 SIBLING_SHARE = 0.25
 
 
-def _is_dropped(tag: str, attrs: str, in_article: bool) -> bool:
+KEPT, NAMED, DROPPED = range(3)
+
+
+def _surrounds(tag: str, attrs: str, in_article: bool) -> int:
+    """Whether an element is outside the article: DROPPED for certain, or only NAMED like such elements."""
     if tag in DROPPED_TAGS or (tag == "header" and not in_article):
-        return True
+        return DROPPED
     if not attrs or tag in ("html", "body", "main"):
-        return False
+        return KEPT
+    found = KEPT
     for name, value in ATTRIBUTE.findall(attrs):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return DROPPED
         if name == "role" and value.lower() in DROPPED_ROLES:
-            return True
+            return DROPPED
         if name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
+            return DROPPED
         if name in ("class", "id"):
-            parts = {part.lower() for part in NAME_PART.findall(value)}
-            if parts & DROPPED_NAMES or ("header" in parts and not in_article):
-                return True
-    return False
+            for whole in value.split():
+                parts = {part.lower() for part in NAME_PART.findall(whole)}
+                marks = parts & DROPPED_NAMES or (parts & {"header"} if not in_article else set())
+                if marks and parts - marks <= NEUTRAL_NAMES:
+                    if marks & LONG_NAMES:
+                        return DROPPED
+                    if tag != "article":
+                        found = NAMED
+    return found
 
 
 class Page:
     """Elements of a page in document order, each with its parent's number, and its text pieces with theirs."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.dropped, self.article = [""], [0], [False], [False]
+        self.tags, self.parents, self.surrounds, self.article = [""], [0], [KEPT], [False]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
         at = 0
@@ -108,7 +124,7 @@ class Page:
         in_article = self.article[parent]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or _is_dropped(tag, attrs, in_article))
+        self.surrounds.append(DROPPED if self.surrounds[parent] == DROPPED else _surrounds(tag, attrs, in_article))
         self.article.append(in_article or tag in ("article", "main"))
         if tag not in VOID and not attrs.endswith("/"):
             self.open.append(len(self.tags) - 1)
@@ -118,6 +134,23 @@ class Page:
             self.pieces.append((-1, " "))
         self._close(tag, () if tag not in INLINE else ("article", "body", "div", "main", "section", "td", "th"))
 
+    def _dropped(self, own: list[int]) -> list[bool]:
+        """Which elements go, given each one's own characters.
+
+        Those that are only named like what surrounds an article stay if they hold most of the text, and no article or
+        main element lies beside them.
+        """
+        held = [0 if s == DROPPED else c for s, c in zip(self.surrounds, own)]
+        articles = [c if inside else 0 for c, inside in zip(held, self.article)]
+        for k in range(len(held) - 1, 0, -1):
+            held[self.parents[k]] += held[k]
+            articles[self.parents[k]] += articles[k]
+        dropped = [False] * len(held)
+        for k in range(1, len(held)):
+            most = 2 * held[k] > held[0] and (self.article[k] or articles[k] == articles[0])
+            dropped[k] = dropped[self.parents[k]] or self.surrounds[k] == DROPPED or (self.surrounds[k] == NAMED and not most)
+        return dropped
+
     def main_elements(self) -> list[bool]:
         """Which elements belong to the article."""
         n = len(self.tags)
@@ -126,17 +159,19 @@ class Page:
         for k in range(1, n):
             in_link[k] = in_link[self.parents[k]] or self.tags[k] == "a"
         for k, text in self.pieces:
-            if k >= 0 and not in_link[k] and not self.dropped[k]:
+            if k >= 0 and not in_link[k]:
                 chars[k] += len(text.strip())
+        dropped = self._dropped(chars)
+        chars = [0 if gone else c for gone, c in zip(dropped, chars)]
         density = [0.0] * n
         for k in range(n - 1, -1, -1):
             density[k] = chars[k] / max(1, inside[k])
-            if k and not self.dropped[k]:
+            if k and not dropped[k]:
                 parent = self.parents[k]
                 chars[parent] += chars[k]
                 inside[parent] += inside[k] + 1
                 sums[parent] += density[k]
-        best = max(range(n), key=lambda k: (not self.dropped[k], sums[k] or density[k]))
+        best = max(range(n), key=lambda k: (not dropped[k], sums[k] or density[k]))
         path = [best]
         while path[-1]:
             path.append(self.parents[path[-1]])
@@ -145,7 +180,7 @@ class Page:
         on_path = set(path[path.index(best) + 1 :])
         kept = [False] * n
         for k in range(n):
-            if not self.dropped[k]:
+            if not dropped[k]:
                 parent = self.parents[k]
                 beside = parent in on_path and k not in on_path and chars[k] > 0 and (
                     density[k] >= threshold or self.tags[k] in HEADINGS)

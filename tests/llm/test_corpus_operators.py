@@ -200,6 +200,18 @@ def test_page_text():
     assert page_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="has-sidebar"', 'div class="no-sidebar"', 'article class="post category-social"', 'div id="content" class="widget"',
+    'article class="share"',
+])
+def test_class_names_do_not_take_the_article(wrapper):
+    text = "The first paragraph says a few things. " * 3
+    page = f"""<body><{wrapper}><p>{text}</p><p>{text}</p><div class="sidebar-left"><p>Our other offers.</p></div></{wrapper.split()[0]}>
+    <ul class="comment-list"><li><article class="comment">{"A very long comment. " * 40}</article></ul></body>"""
+    assert page_text.main_text(page) == f"{text}{text}".strip()
+    assert page_text.main_text(f"<div class=ad>{text}</div><article><p>Short.</p></article>") == "Short."
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return piece_lattice.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
