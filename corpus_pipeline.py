@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each use of a document in training, in order."""
-    return _measured(curriculum_mix.training_order(docs), docs.columns)
+    """A row for each use of a document in training, in order; documents stay whole."""
+    return curriculum_mix.training_order(docs, whole=True)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,19 +110,20 @@ def curriculum_mix(docs: DataFrame) -> DataFrame:
     return _planned(docs).orderBy(F.get("uses", F.lit(0))["due"].asc_nulls_last(), "doc_id")
 
 
-def training_order(docs: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, whole: bool = False) -> DataFrame:
     """The mixed corpus: a row for each use of a document, with the columns of ``docs``, sorted by due time.
 
-    A document that is taken in part brings its first words, joined by one space.  Documents that are not taken are
-    left out.
+    A document that is taken in part brings its first words, joined by one space.  With ``whole`` it comes whole or not at
+    all, whichever is nearer to its source's target, and no text is changed.  Documents that are not taken are left out.
     """
     # working columns must not meet the caller's
     held = {c: c if c in ("doc_id", "source", "text") else f"_{k}" for k, c in enumerate(docs.columns)}
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("use.words").cast("int"))
-    text = F.when(F.col("use.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
+    cut = F.when(F.col("use.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
+    taken = 2 * F.col("use.words") >= F.col("size") if whole else F.lit(True)
     return (
         _planned(docs.withColumnsRenamed(held)).select("*", F.explode("uses").alias("use"))
-        .withColumn("text", text)
+        .where(taken).withColumn("text", F.col("text") if whole else cut)
         .orderBy("use.due", "doc_id")
         .select(*(F.col(name).alias(c) for c, name in held.items()))
     )

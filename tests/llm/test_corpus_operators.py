@@ -177,6 +177,18 @@ def test_mix_meets_its_targets(docs):
     assert sum(len(words(r["text"])) for r in order.collect()) == sum(taken.values())
 
 
+def test_pipeline_mixes_whole_documents(spark, docs):
+    given = {r["text"] for r in docs.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert mixed and all(r["text"] in given for r in mixed)
+    off = collections.Counter()
+    for r in mixed:
+        off[r["source"]] += len(words(r["text"]))
+    rows = curriculum_mix.curriculum_mix(docs).collect()
+    longest = max(r["size"] for r in rows)
+    assert all(abs(off[r["source"]] - r["target"]) <= longest / 2 + 0.5 for r in rows)
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(k, [float(x) for x in np.float32(rng.normal(size=8))]) for k in range(100)]
