@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchpulse.llm import (
-    curriculum_mix, exact_search, line_first_cleaning, near_duplicates, page_text, piece_lattice, repeated_lines,
-    repeated_passages, shared_substrings, toxicity,
+    centroid_clusters, curriculum_mix, exact_search, line_first_cleaning, near_duplicates, page_text, personal_data, piece_lattice,
+    repeated_lines, repeated_passages, shared_substrings, toxicity, whitening,
 )
 from launchpulse.sources.tables import read_table
 
@@ -93,3 +93,31 @@ def piece_segmentation(spark: SparkSession, tables_dir: str, model_file: str | N
     done = piece_lattice.decode(piece_lattice.encode(_texts(spark, tables_dir), words, n=3), words)
     return done.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others",
                        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's coordinates along the 16 strongest directions of the table, scaled to variance 1; one row for each."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=16, scale=64)
+    # A squared distance beyond the range of a long is NULL.
+    return white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "explained", "identity_error",
+                        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with the number of addresses, card and phone numbers."""
+    base = ("email", "ip", "card", "phone")
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    found = personal_data.find_personal_data(_texts(spark, tables_dir))
+    return found.select(
+        "doc_id", *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each vector among 16, after three rounds of moving the centroids."""
+    done = centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3, scale=64)
+    return done.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                       F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
