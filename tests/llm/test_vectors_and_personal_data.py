@@ -136,7 +136,7 @@ def test_spans_equal_a_plain_search():
 def test_personal_data_spans(spark, tmp_path):
     # Made-up personal data.
     texts = [None, "", "Ünd bob@mail.example.com, 10.0.0.1; card 4111 1111 1111 1111 or +1 (555) 010-9999.", "clean text of 2025-2026, p. 12",
-             "1" * 300000 + " a@b.cd " + "@" * 100000 + "1.2.3.4." * 20000]
+             "1" * 3000 + " a@b.cd " + "@" * 3000 + "1.2.3.4." * 20000]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(2, texts[2], "again")]
     spark.createDataFrame(rows, "doc_id long, text string, spans string").write.parquet(str(tmp_path / "documents.parquet"))
     got = jobs.personal_data_spans(spark, str(tmp_path)).collect()
@@ -149,6 +149,11 @@ def test_personal_data_spans(spark, tmp_path):
     assert jobs.personal_data_spans(spark, str(tmp_path)).where("false").count() == 0
 
 
+def test_long_runs_are_read_once():
+    text = "1" * 300000 + "." + "a" * 300000 + "@" * 100000 + "1 " * 300000 + "+1" + " " * 300000
+    assert personal_data.find_spans(text, personal_data.anchors()) == []
+
+
 def test_announced_identifiers_and_mask(spark):
     # Made-up identifiers.
     text = ('IBAN: DE89 3704 0044 0532 0130 00, token = "04dbebab91ab", ftp://bob:pw@host.org/x, mailto:bob@localhost, '
