@@ -43,8 +43,10 @@ def typed(df: DataFrame, name: str, target: str) -> Column:
     return col.alias(name)
 
 
-def conform_history(df: DataFrame, parse_dates: bool = True, drop_invalid: bool = True) -> DataFrame:
-    """Canonical 19 columns plus ``seq``; release text parsed; rows without id or time dropped."""
+def conform_history(
+    df: DataFrame, parse_dates: bool = True, drop_invalid: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Canonical 19 columns plus ``seq`` and those in ``keep``; release text parsed; rows without id or time dropped."""
     cols = []
     for name, t in SNAPSHOT_COLUMNS:
         c = typed(df, name, t)
@@ -52,7 +54,7 @@ def conform_history(df: DataFrame, parse_dates: bool = True, drop_invalid: bool
             c = parse_release_date(c).alias(name)
         cols.append(c)
     cols.append(typed(df, "seq", "bigint"))
-    out = df.select(*cols)
+    out = df.select(*cols, *keep)
     if drop_invalid:
         out = out.where(F.col("app_id").isNotNull() & F.col("timestamp").isNotNull())
     return out

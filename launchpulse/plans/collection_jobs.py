@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators import signals as sg
-from launchpulse.operators.conform import conform_history
+from launchpulse.operators.conform import KEY_COLUMNS, conform_history
 from launchpulse.schemas import SNAPSHOT_NAMES
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources import payloads as pl
-from launchpulse.sources.snapshot_files import read_history_table, write_load
+from launchpulse.sources.history_table import read_history_table, write_load
 from launchpulse.sources.tables import read_table
 
+LAST_ID = (1 << 63) - 1
+
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -127,8 +129,13 @@ def read_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def append_to_history(spark: SparkSession, snapshots: DataFrame, history_dir: str, load_id: str = "collections") -> DataFrame:
-    """Add assembled snapshots to a conformed history table; a rerun of the same load replaces only its own rows."""
-    write_load(conform_history(snapshots), history_dir, load_id)
+    """Add assembled snapshots to a conformed history table.
+
+    A title that is collected again at the same time replaces its earlier row of the same ``load_id``; all other rows stay.
+    Collected rows have no row id of a source; they get the highest, so that among polls of one time they come last.
+    """
+    rows = conform_history(snapshots).withColumns({"seq": F.coalesce("seq", F.lit(LAST_ID)), "load_id": F.lit(load_id)})
+    write_load(rows, history_dir, ["load_id", *KEY_COLUMNS])
     return read_history_table(spark, history_dir)
 
 

@@ -1,9 +1,9 @@
 """Streaming history ingest and per-collection summaries.
 
 Landed snapshot rows arrive as Parquet files.  The ingest stream conforms and
-cleans them and appends to the history table partitioned by minute key; the
-file sink's commit log and the checkpoint make every row land exactly once
-across stops and restarts.
+cleans them and appends each micro-batch to the stored history as a load of its
+own; the checkpoint and the load's name make every row land exactly once across
+stops and restarts.
 
 The summary stream covers 12-hour collection windows.  A row counts only if it
 landed within a grace period after its window closed.  Each micro-batch adds
@@ -14,13 +14,15 @@ a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators.conform import conform_history
 from launchpulse.schemas import SNAPSHOT_COLUMNS, ddl
+from launchpulse.sources.history_table import write_load
 
 LANDED_SCHEMA = ddl([(n, t) for n, t in SNAPSHOT_COLUMNS] + [("seq", "bigint"), ("landed_at", "timestamp")])
 
@@ -41,15 +43,21 @@ def start_history_ingest(
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append conformed landed rows to the history table, partitioned by minute key."""
-    rows = conform_history(landed_rows(spark, landing_dir, max_files_per_trigger))
+    """Append conformed landed rows to the stored history, which other loads may extend at the same time.
+
+    Each micro-batch is a load of its own, named by the checkpoint and the batch.  Only the first batch after a start can be
+    a repeated one, so only that one looks for rows that it stored before.
+    """
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+    started: list[int] = []
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_load(batch.withColumn("load_id", F.lit(f"stream {stream} {batch_id}")), table_dir, repeated=not started)
+        started.append(batch_id)
+
     writer = (
-        rows.withColumn("snapshot_key", snapshot_key("timestamp"))
-        .writeStream.format("parquet")
-        .option("path", table_dir)
+        conform_history(landed_rows(spark, landing_dir, max_files_per_trigger)).writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("snapshot_key")
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
