@@ -11,7 +11,7 @@ from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators import signals as sg
 from launchpulse.operators.conform import KEY_COLUMNS, conform_history
 from launchpulse.schemas import SNAPSHOT_NAMES
-from launchpulse.session import use_utc, work_dir
+from launchpulse.session import tasks_kept_apart, use_utc, work_dir
 from launchpulse.sources import payloads as pl
 from launchpulse.sources.history_table import read_history_table, write_load
 from launchpulse.sources.tables import read_table
@@ -115,13 +115,14 @@ def write_snapshots(snapshots: DataFrame, table_dir: str) -> None:
     Rerunning a collection rewrites its own partition, so the table never holds
     a collection twice.
     """
-    (
-        snapshots.withColumn("snapshot_key", snapshot_key("timestamp")).hint("rebalance", "snapshot_key")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_key")
-        .parquet(table_dir)
-    )
+    with tasks_kept_apart(snapshots.sparkSession):
+        (
+            snapshots.withColumn("snapshot_key", snapshot_key("timestamp")).hint("rebalance", "snapshot_key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_key")
+            .parquet(table_dir)
+        )
 
 
 def read_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:

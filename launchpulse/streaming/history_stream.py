@@ -6,16 +6,18 @@ own; the checkpoint and the load's name make every row land exactly once across
 stops and restarts.
 
 The summary stream covers 12-hour collection windows.  A row counts only if it
-landed within a grace period after its window closed.  Each micro-batch adds
-one partial row per window and title under its batch id, and reading combines
-the partials, so one poll with a wrong date cannot close any other window and
-a replayed batch changes nothing.
+landed within a grace period after its window closed.  Each micro-batch stores
+one partial row per window and title, and publishes the windows whose grace
+period ended by landing time.  So one poll with a wrong date cannot close any
+other window, and a replayed batch rewrites its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,11 @@ from launchpulse.sources.history_table import write_load
 
 LANDED_SCHEMA = ddl([(n, t) for n, t in SNAPSHOT_COLUMNS] + [("seq", "bigint"), ("landed_at", "timestamp")])
 
+SUMMARY = ("window_start timestamp, window_end timestamp, rows bigint, games bigint, total_players bigint, top_app_id bigint, "
+           "top_players bigint")
+PARTIALS = ("window_start timestamp, window_end timestamp, app_id bigint, rows bigint, players bigint, peak bigint, "
+            "closes timestamp, closes_on date")
+
 
 def landed_rows(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LANDED_SCHEMA)
@@ -93,6 +100,34 @@ def collection_summary(rows: DataFrame, window: str = "12 hours", grace: str = "
     return combine_partials(title_partials(rows, window, grace))
 
 
+def _part(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """One of the summary's tables; an empty one before its first rows."""
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _landed_until(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> dt.datetime:
+    """Latest landing time of all rows up to a batch, or of all batches."""
+    name = "clock" if batch_id is None else f"clock/batch_id={batch_id}"
+    return _part(spark, out_dir, name, "landed timestamp").agg(F.max("landed")).first()[0] or dt.datetime(1970, 1, 1)
+
+
+def _put(rows: DataFrame, out_dir: str, name: str, keys: list[str]) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{out_dir}/{name}"))
+
+
+def _closing(partials: DataFrame, after: dt.datetime, until: dt.datetime | None = None) -> DataFrame:
+    """Summary of the windows that close in a span of landing time; only the folders of its days are read."""
+    due = (F.col("closes") > after) & (F.col("closes_on") >= F.lit(after.date()))
+    if until is not None:
+        due = due & (F.col("closes") <= until) & (F.col("closes_on") <= F.lit(until.date()))
+    return combine_partials(partials.where(due))
+
+
 def start_collection_summary(
     spark: SparkSession,
     landing_dir: str,
@@ -100,12 +135,24 @@ def start_collection_summary(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    grace: str = "24 hours",
 ) -> StreamingQuery:
-    """Keep the partial counts of all windows in ``out_dir``, a folder per micro-batch."""
+    """Publish the summary of each window once, in the batch whose rows landed past the window's end and grace period.
+
+    Counts of open windows are stored by the day on which they close, so a batch reads those of the windows that it closes and
+    no older ones.  Folders of days that have passed are not read again and can be removed by the storage's retention rules.
+    """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        (title_partials(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
+        batch = batch.persist()
+        counts = title_partials(batch, grace=grace).withColumn("closes", F.col("window_end") + F.expr(f"INTERVAL {grace}"))
+        _put(counts.withColumns({"closes_on": F.to_date("closes"), "batch_id": F.lit(batch_id)}), out_dir, "open", ["closes_on", "batch_id"])
+        before = _landed_until(spark, out_dir, batch_id - 1)
+        until = max(before, batch.agg(F.max("landed_at")).first()[0] or before)
+        _put(spark.createDataFrame([(until, batch_id)], "landed timestamp, batch_id int"), out_dir, "clock", ["batch_id"])
+        final = _closing(_part(spark, out_dir, "open", PARTIALS), before, until)
+        _put(final.withColumn("batch_id", F.lit(batch_id)), out_dir, "windows", ["batch_id"])
+        batch.unpersist()
 
     writer = (
         landed_rows(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(add)
@@ -115,6 +162,12 @@ def start_collection_summary(
     return writer.start()
 
 
-def read_collection_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per window with at least one counted row, from all batches so far."""
-    return combine_partials(spark.read.parquet(out_dir).drop("batch_id"))
+def read_collection_summary(spark: SparkSession, out_dir: str, complete: bool = False) -> DataFrame:
+    """One row per final window with at least one counted row.
+
+    When the source has ended, ``complete`` adds the windows that were still open.
+    """
+    final = _part(spark, out_dir, "windows", SUMMARY).drop("batch_id")
+    if not complete:
+        return final
+    return final.unionByName(_closing(_part(spark, out_dir, "open", PARTIALS), _landed_until(spark, out_dir)))

@@ -65,8 +65,12 @@ def test_summary_stream_equals_batch_rule(spark):
     _land(spark, rows[9:], landing, "b")
     rows = [*rows, ahead]
     history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
-    got = {r["window_start"]: r for r in history_stream.read_collection_summary(spark, out).collect()}
-    assert len(got) == 7
+    published = history_stream.read_collection_summary(spark, out).collect()
+    # The last row landed on 3 March at 12:10, so the windows that ended a day before are final, and only those.
+    assert sorted(r["window_start"] for r in published) == [dt.datetime(2025, 3, 1) + dt.timedelta(hours=h) for h in (0, 12, 24)]
+    whole = history_stream.read_collection_summary(spark, out, complete=True).collect()
+    got = {r["window_start"]: r for r in whole}
+    assert len(got) == len(whole) == 7
     first = got[dt.datetime(2025, 3, 1, 0, 0)]
     # The late row is not counted; the row without an id is not counted either.
     assert (first["rows"], first["games"], first["total_players"], first["top_app_id"]) == (3, 3, 600, 3)
