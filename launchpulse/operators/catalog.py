@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchpulse.functions.titles import clean_title, subreddit_key, twitter_query, word_chars, youtube_query
@@ -68,3 +68,23 @@ def resolve_platform_keys(titles: DataFrame, overrides: DataFrame) -> DataFrame:
     ov = overrides.select("name", *[F.col(k).alias(f"o_{k}") for k in PLATFORM_KEYS])
     joined = defaults.join(ov, "name", "left")
     return joined.select("name", *[F.coalesce(F.col(f"o_{k}"), F.col(f"d_{k}")).alias(k) for k in PLATFORM_KEYS])
+
+
+def match_key(name: Column) -> Column:
+    """Equal for spellings of one title that differ in case, blanks, trademark marks, year tags or edition suffixes only.
+
+    NULL if nothing is left that has a letter or digit.
+    """
+    key = F.regexp_replace(clean_title(F.upper(name)), r"(?U)\s+", " ")
+    return F.when(key.rlike(r"[\p{L}\p{N}]"), key)
+
+
+def repair_platform_overrides(overrides: DataFrame, history: DataFrame) -> DataFrame:
+    """Overrides whose name equals no title, each with the titles without an override that it may have been meant for.
+
+    An override that fits no such title has one row, with a NULL ``title``.
+    """
+    titles = distinct_titles(history)
+    dead = overrides.join(titles, "name", "left_anti").withColumn("key", match_key(F.col("name")))
+    free = titles.join(overrides.select("name"), "name", "left_anti").select(F.col("name").alias("title"), match_key(F.col("name")).alias("key"))
+    return dead.join(free, "key", "left").select("name", "title", *PLATFORM_KEYS)

@@ -61,17 +61,19 @@ def _last_nonnull(c: str) -> tuple[Column, Column]:
     return F.max_by(F.col(c), key), F.max(key)
 
 
-def daily_partials_from_rows(rows: DataFrame) -> DataFrame:
-    """Per (app_id, day) mergeable partials of every launch-feature input."""
+def daily_partials_from_rows(
+    rows: DataFrame, means: dict[str, str] = _MEANS, maxes: dict[str, str] = _MAXES, lasts: dict[str, str] = _LASTS
+) -> DataFrame:
+    """Per (app_id, day) mergeable partials, by default of every launch-feature input; each column goes with its short name."""
     rows = rows.withColumn("release_ts", parse_release_date(F.col("release_date"))).withColumn(
         "day", F.to_date("timestamp")
     )
     aggs = [F.count("*").alias("rows")]
-    for c, p in _MEANS.items():
+    for c, p in means.items():
         aggs += [F.sum(c).alias(f"{p}_sum"), F.count(c).alias(f"{p}_n")]
-    for c, p in _MAXES.items():
+    for c, p in maxes.items():
         aggs.append(F.max(c).alias(f"{p}_max"))
-    for c, p in _LASTS.items():
+    for c, p in lasts.items():
         v, o = _last_nonnull(c)
         aggs += [v.alias(f"{p}_last"), o.alias(f"{p}_ord")]
     return rows.groupBy("app_id", "day").agg(*aggs)
@@ -103,15 +105,18 @@ def _mean_over(p: str, cond: Column) -> Column:
     return F.try_divide(F.sum(F.when(cond, F.col(f"{p}_sum"))), F.sum(F.when(cond, F.col(f"{p}_n"))))
 
 
+def _with_release(daily: DataFrame) -> DataFrame:
+    """Daily partials of dated titles with ``_R``, the last parseable release date."""
+    release = F.max_by(F.col("rel_last"), F.col("rel_ord")).over(Window.partitionBy("app_id"))
+    return daily.withColumn("_R", release).where(F.col("_R").isNotNull())
+
+
 def features_from_daily(
     daily: DataFrame, pre_release_days: int = 30, post_launch_days_peak: int = 7, post_launch_days_avg: int = 30
 ) -> DataFrame:
     """Launch features of every dated title from its per-day partials."""
     p, k, a = int(pre_release_days), int(post_launch_days_peak), int(post_launch_days_avg)
-    by_title = Window.partitionBy("app_id")
-    with_r = daily.withColumn("_R", F.max_by(F.col("rel_last"), F.col("rel_ord")).over(by_title)).where(
-        F.col("_R").isNotNull()
-    )
+    with_r = _with_release(daily)
     r_day = F.to_date(F.col("_R"))
     d = F.col("day")
     in_pre = (d >= F.date_sub(r_day, p)) & (d < r_day)
@@ -148,6 +153,25 @@ def launch_features(
     )
 
 
+def momentum_features(history: DataFrame, pre_release_days: int = 30) -> DataFrame:
+    """Video figures before release, and growth of interest in the last week before it, of every dated title.
+
+    Growth is the mean of the last seven days before release divided by that of the seven days before them; NULL where either
+    week has no value or the earlier mean is 0.
+    """
+    means = {"youtube_avg_likes": "likes", "google_trends_avg": "trends", "reddit_recent_posts": "posts",
+             "reddit_subscribers": "subs", "twitter_recent_count": "tweets"}
+    rows = clean_history(history, ["app_id", "timestamp", "seq", "release_date", "youtube_total_views", *means])
+    daily = _with_release(daily_partials_from_rows(rows, means, {}, {"release_ts": "rel", "youtube_total_views": "views"}))
+    before = F.datediff(F.col("_R"), F.col("day"))
+    pre, last, earlier = (before > 0) & (before <= int(pre_release_days)), before.between(1, 7), before.between(8, 14)
+    growth = lambda p: F.try_divide(_mean_over(p, last), _mean_over(p, earlier))
+    return daily.groupBy("app_id").agg(
+        _last_over("views", pre).alias("youtube_total_views_pre"), _mean_over("likes", pre).alias("youtube_avg_likes_pre"),
+        growth("trends").alias("trends_growth"), growth("posts").alias("reddit_posts_growth"),
+        growth("subs").alias("reddit_subs_growth"), growth("tweets").alias("twitter_growth"))
+
+
 def latest_attributes(history: DataFrame) -> DataFrame:
     """Last known name, release date and critic score per title, each taken independently."""
     daily = daily_partials(history)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from launchpulse.functions.dates import parse_release_date
 from launchpulse.functions.labels import compact_number_label
 from launchpulse.operators import catalog as cat
-from launchpulse.operators import conform, features, profiling, ranking, reports, timeseries
+from launchpulse.operators import changes, conform, features, profiling, ranking, reports, timeseries
 from launchpulse.operators.approx import approx_active_titles, approx_category_quantiles
 from launchpulse.session import use_utc
 from launchpulse.sources.tables import read_table
@@ -233,3 +233,20 @@ def launch_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_weekly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.category_weekly_share(_history(spark, tables_dir))
+
+
+def title_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.title_versions(_history(spark, tables_dir))
+
+
+def store_catalog_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return changes.store_catalog_changes(*(read_table(spark, tables_dir, n) for n in ("store_app_lists", "game_catalog")))
+
+
+def momentum_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.momentum_features(_history(spark, tables_dir))
+
+
+def repair_platform_overrides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.repair_platform_overrides(read_table(spark, tables_dir, "platform_overrides"), _history(spark, tables_dir))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("snapshot_history", "api_responses", "api_requests", "game_catalog", "platform_overrides")
+TABLES = ("snapshot_history", "api_responses", "api_requests", "game_catalog", "platform_overrides", "store_app_lists")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
