@@ -60,14 +60,14 @@ def conform_history(
     return out
 
 
-def clean_history(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows with id and time, typed, projected to ``columns`` (release date kept as text)."""
+def clean_history(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows with id and time, typed, projected to ``columns`` (release date kept as text) and those in ``keep`` as they are."""
     wanted = list(columns) if columns else [n for n, _ in SNAPSHOT_COLUMNS] + ["seq"]
     types = dict(SNAPSHOT_COLUMNS + [("seq", "bigint")])
-    keep = list(dict.fromkeys(KEY_COLUMNS + wanted))
-    out = df.select(*[typed(df, n, types[n]) for n in keep])
+    read = list(dict.fromkeys(KEY_COLUMNS + wanted))
+    out = df.select(*[typed(df, n, types[n]) for n in read], *keep)
     out = out.where(F.col("app_id").isNotNull() & F.col("timestamp").isNotNull())
-    return out.select(*wanted)
+    return out.select(*wanted, *keep)
 
 
 def project_canonical(df: DataFrame, names: Iterable[str]) -> DataFrame:

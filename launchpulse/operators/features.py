@@ -17,6 +17,8 @@ exchange of the (much smaller) daily table after the map-side combine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,6 +47,8 @@ ROLLUP_INPUT = [
     "twitch_viewer_count",
 ]
 
+BY_TITLE = ("app_id",)
+
 # Columns whose mean over a window is reported, and their partial names.
 _MEANS = {"google_trends_avg": "trends", "reddit_recent_posts": "posts", "twitter_recent_count": "tweets",
           "player_count": "players", "twitch_viewer_count": "viewers"}
@@ -62,9 +66,10 @@ def _last_nonnull(c: str) -> tuple[Column, Column]:
 
 
 def daily_partials_from_rows(
-    rows: DataFrame, means: dict[str, str] = _MEANS, maxes: dict[str, str] = _MAXES, lasts: dict[str, str] = _LASTS
+    rows: DataFrame, means: dict[str, str] = _MEANS, maxes: dict[str, str] = _MAXES, lasts: dict[str, str] = _LASTS,
+    keys: Sequence[str] = BY_TITLE,
 ) -> DataFrame:
-    """Per (app_id, day) mergeable partials, by default of every launch-feature input; each column goes with its short name."""
+    """Mergeable partials per key and day, by default of every launch-feature input; each column goes with its short name."""
     rows = rows.withColumn("release_ts", parse_release_date(F.col("release_date"))).withColumn(
         "day", F.to_date("timestamp")
     )
@@ -76,7 +81,7 @@ def daily_partials_from_rows(
     for c, p in lasts.items():
         v, o = _last_nonnull(c)
         aggs += [v.alias(f"{p}_last"), o.alias(f"{p}_ord")]
-    return rows.groupBy("app_id", "day").agg(*aggs)
+    return rows.groupBy(*keys, "day").agg(*aggs)
 
 
 def daily_partials(history: DataFrame) -> DataFrame:
@@ -84,8 +89,8 @@ def daily_partials(history: DataFrame) -> DataFrame:
     return daily_partials_from_rows(clean_history(history, ROLLUP_INPUT))
 
 
-def merge_daily_partials(parts: DataFrame) -> DataFrame:
-    """Combine partial rows that share (app_id, day), e.g. from several landed batches."""
+def merge_daily_partials(parts: DataFrame, keys: Sequence[str] = BY_TITLE) -> DataFrame:
+    """Combine partial rows that share key and day, e.g. from several landed batches."""
     aggs = [F.sum("rows").alias("rows")]
     for p in _MEANS.values():
         aggs += [F.sum(f"{p}_sum").alias(f"{p}_sum"), F.sum(f"{p}_n").alias(f"{p}_n")]
@@ -93,7 +98,7 @@ def merge_daily_partials(parts: DataFrame) -> DataFrame:
         aggs.append(F.max(f"{p}_max").alias(f"{p}_max"))
     for p in _LASTS.values():
         aggs += [F.max_by(f"{p}_last", f"{p}_ord").alias(f"{p}_last"), F.max(f"{p}_ord").alias(f"{p}_ord")]
-    return parts.groupBy("app_id", "day").agg(*aggs)
+    return parts.groupBy(*keys, "day").agg(*aggs)
 
 
 def _last_over(p: str, cond: Column | None = None) -> Column:
@@ -105,24 +110,25 @@ def _mean_over(p: str, cond: Column) -> Column:
     return F.try_divide(F.sum(F.when(cond, F.col(f"{p}_sum"))), F.sum(F.when(cond, F.col(f"{p}_n"))))
 
 
-def _with_release(daily: DataFrame) -> DataFrame:
+def _with_release(daily: DataFrame, keys: Sequence[str] = BY_TITLE) -> DataFrame:
     """Daily partials of dated titles with ``_R``, the last parseable release date."""
-    release = F.max_by(F.col("rel_last"), F.col("rel_ord")).over(Window.partitionBy("app_id"))
+    release = F.max_by(F.col("rel_last"), F.col("rel_ord")).over(Window.partitionBy(*keys))
     return daily.withColumn("_R", release).where(F.col("_R").isNotNull())
 
 
 def features_from_daily(
-    daily: DataFrame, pre_release_days: int = 30, post_launch_days_peak: int = 7, post_launch_days_avg: int = 30
+    daily: DataFrame, pre_release_days: int = 30, post_launch_days_peak: int = 7, post_launch_days_avg: int = 30,
+    keys: Sequence[str] = BY_TITLE,
 ) -> DataFrame:
-    """Launch features of every dated title from its per-day partials."""
+    """Launch features of every dated title from its per-day partials; ``keys`` may add columns that tell views apart."""
     p, k, a = int(pre_release_days), int(post_launch_days_peak), int(post_launch_days_avg)
-    with_r = _with_release(daily)
+    with_r = _with_release(daily, keys)
     r_day = F.to_date(F.col("_R"))
     d = F.col("day")
     in_pre = (d >= F.date_sub(r_day, p)) & (d < r_day)
     in_peak = (d >= r_day) & (d < F.date_add(r_day, k))
     in_avg = (d >= r_day) & (d < F.date_add(r_day, a))
-    out = with_r.groupBy("app_id").agg(
+    out = with_r.groupBy(*keys).agg(
         _last_over("name").alias("_name"),
         F.first("_R").alias("release_date"),
         _last_over("score").alias("metacritic_score"),
@@ -137,7 +143,7 @@ def features_from_daily(
         _mean_over("viewers", in_avg).alias(f"twitch_avg_viewers_{a}d"),
     )
     out = out.withColumn("game_name", F.coalesce(F.col("_name"), _unknown_name()))
-    return out.select(*[F.col(n).cast(t).alias(n) for n, t in feature_columns(k, a)])
+    return out.select(*(c for c in keys if c != "app_id"), *[F.col(n).cast(t).alias(n) for n, t in feature_columns(k, a)])
 
 
 def _unknown_name() -> Column:

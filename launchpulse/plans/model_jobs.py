@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from launchpulse.ml import models as mdl
 from launchpulse.ml import prepare as prep
+from launchpulse.ml import validation
 from launchpulse.operators.features import launch_features
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources.tables import read_table
@@ -97,3 +98,13 @@ def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = mdl.score(pipelines[best], raw).withColumnRenamed("prediction", "prediction_saved")
     back = mdl.score(loaded, raw).withColumnRenamed("prediction", "prediction_loaded")
     return saved.join(back, "app_id")
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return validation.forecast_backtest(read_table(spark, tables_dir, "snapshot_history"))
+
+
+def tune_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune the forest over the default grid and save the best pipeline in the session's work folder."""
+    return validation.tune_forecast(_features(spark, tables_dir), os.path.join(work_dir(spark, "tuned-model"), "pipeline"))
