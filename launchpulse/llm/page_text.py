@@ -31,8 +31,8 @@ INLINE = frozenset(
     "sup time tt u var wbr".split())
 #: Elements that end an open paragraph, and those inside which an unclosed one of the same kind ends.
 CLOSED_BY_SAME = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
-DROPPED_TAGS = frozenset("nav footer aside form head dialog menu".split())
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu".split())
+DROPPED_TAGS = frozenset("nav footer aside head dialog menu".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu".split())
 #: Words of class names and ids that mark what surrounds an article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist comments consent cookie "
@@ -53,18 +53,23 @@ KEPT, NAMED, DROPPED = range(3)
 
 
 def _surrounds(tag: str, attrs: str, in_article: bool) -> int:
-    """Whether an element is outside the article: DROPPED for certain, or only NAMED like such elements."""
+    """Whether an element is outside the article: DROPPED for certain, or only NAMED like such elements.
+
+    Forms are only NAMED, since many servers wrap whole pages in one.
+    """
     if tag in DROPPED_TAGS or (tag == "header" and not in_article):
         return DROPPED
+    found = NAMED if tag == "form" else KEPT
     if not attrs or tag in ("html", "body", "main"):
-        return KEPT
-    found = KEPT
+        return found
     for name, value in ATTRIBUTE.findall(attrs):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return DROPPED
         if name == "role" and value.lower() in DROPPED_ROLES:
             return DROPPED
+        if name == "role" and value.lower() == "form" and tag != "article":
+            found = NAMED
         if name == "style" and "display:none" in value.replace(" ", "").lower():
             return DROPPED
         if name in ("class", "id"):

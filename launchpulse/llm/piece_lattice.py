@@ -14,6 +14,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -110,17 +111,24 @@ def forward(word: str, words: Vocabulary) -> tuple[list[float], list[float], lis
 
 
 def n_best(word: str, n: int, words: Vocabulary) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` best segmentations of one word, as (score, ids), by A* from its end."""
+    """The ``n`` best segmentations of one word, as (score, ids), by A* from its end.
+
+    Forward scores are exact, so each waiting step stands for a whole segmentation of known score that no other step
+    shares.  No more than ``n`` steps need to wait, and each only points to the step before it.
+    """
     before = forward(word, words)[0]
-    waiting, found, turn = [(-before[-1], 0, len(word), 0.0, ())], [], 1
+    waiting, found = [(before[-1], len(word), 0.0, None)], []
     while waiting and len(found) < n:
-        _, _, end, behind, ids = heapq.heappop(waiting)
+        _, end, behind, path = waiting.pop(0)
         if end == 0:
-            found.append((behind, ids))
+            ids: list[int] = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append((behind, tuple(ids)))
             continue
-        for start, own, score in edges(word, end, words):
-            heapq.heappush(waiting, (-(before[start] + score + behind), turn, start, score + behind, own + ids))
-            turn += 1
+        steps = ((before[start] + score + behind, start, score + behind, (own, path)) for start, own, score in edges(word, end, words))
+        waiting = heapq.nlargest(n - len(found), [*steps, *waiting], key=itemgetter(0))
     return found
 
 
@@ -226,9 +234,9 @@ class Segmenter(dict):
         while end:
             start = back[end]
             found = self.words.pieces.get(word[start:end])
-            ids[:0] = found[:1] if found else [self.words.byte_ids[b] for b in word[start:end].encode()]
+            ids += found[:1] if found else [self.words.byte_ids[b] for b in reversed(word[start:end].encode())]
             end = start
-        out = self[word] = (np.array(ids, np.int32).tobytes(), best[-1], best[-1] - second[-1])
+        out = self[word] = (np.array(ids[::-1], np.int32).tobytes(), best[-1], best[-1] - second[-1])
         return out
 
     def _readings(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
