@@ -8,6 +8,7 @@ stage is written before the next one reads it, so a lost executor never costs mo
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +21,32 @@ from launchpulse.sources.tables import read_table
 SHINGLE_WORDS = 5
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    scored = toxicity.score_toxicity(docs, jobs.fit_toxicity(spark, docs, sf_dir))
-    return scored.where("predicted = 0").select(*docs.columns)
+#: Columns that the stages work on.
+USED = ("doc_id", "text", "source")
 
 
-def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Set ``n_chars``, where there is one, to the length of the changed text."""
-    return docs.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in columns else {}).select(*columns)
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage while other columns have names that its working columns can't take; drops what it adds."""
+    names = {c: c if c in USED else f"column {k}" for k, c in enumerate(docs.columns)}
+    done = stage(docs.withColumnsRenamed(names))
+    return done.select(*(F.col(f"`{name}`").alias(c) for c, name in names.items()))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model does not reject."""
+    model = jobs.fit_toxicity(spark, docs.select("doc_id", "text"), sf_dir)
+    return _apart(docs, lambda d: toxicity.score_toxicity(d, model).where("predicted = 0"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of three lines that an earlier place holds."""
-    return _measured(repeated_lines.remove_repeated_lines(docs), docs.columns)
+    """Documents without passages of three lines that an earlier place holds; ``n_chars`` follows the text."""
+    cut = _apart(docs, repeated_lines.remove_repeated_lines)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs, SHINGLE_WORDS)
+    return _apart(docs, lambda d: near_duplicates.drop_near_duplicates(d, SHINGLE_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +55,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the ids of their vocabulary pieces."""
+    """The documents with the ids of their vocabulary pieces: ``pieces``, ``score`` and ``others``.
+
+    Where the documents have a column of such a name, theirs stays and the new one's name begins with ``piece_``.
+    """
     words = piece_lattice.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return piece_lattice.encode(docs, words)
+    made = ("pieces", "score", "others")
+    names = {c: f"column {k}" for k, c in enumerate(docs.columns) if c in made}
+    done = piece_lattice.encode(docs.withColumnsRenamed(names), words)
+    done = done.withColumnsRenamed({c: f"piece_{c}" for c in names})
+    return done.withColumnsRenamed({name: c for c, name in names.items()})
 
 
 STAGES = [
