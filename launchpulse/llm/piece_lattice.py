@@ -14,7 +14,6 @@ import heapq
 import re
 from collections.abc import Iterator
 from itertools import chain
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +27,8 @@ PARTS = re.compile(r" *[^ \n]+|\n| +")
 CROSSES = re.compile(r"[^ ] |\n")
 UNKNOWN_STEP = 10.0
 DECODED_ROWS = 256
+#: Waiting steps of a search after which those that can't be among the best are left out.
+MOST_WAITING = 1000
 INF = float("inf")
 CHARACTERS = Rolling(0x9E3779B97F4A7C15)
 
@@ -114,12 +115,12 @@ def n_best(word: str, n: int, words: Vocabulary) -> list[tuple[float, tuple[int,
     """The ``n`` best segmentations of one word, as (score, ids), by A* from its end.
 
     Forward scores are exact, so each waiting step stands for a whole segmentation of known score that no other step
-    shares.  No more than ``n`` steps need to wait, and each only points to the step before it.
+    shares.  Therefore only the best ``n`` need to wait: from time to time the others are left out, and memory stays small.
     """
     before = forward(word, words)[0]
-    waiting, found = [(before[-1], len(word), 0.0, None)], []
+    waiting, found, turn = [(-before[-1], 0, len(word), 0.0, None)], [], 1
     while waiting and len(found) < n:
-        _, end, behind, path = waiting.pop(0)
+        _, _, end, behind, path = heapq.heappop(waiting)
         if end == 0:
             ids: list[int] = []
             while path:
@@ -127,8 +128,11 @@ def n_best(word: str, n: int, words: Vocabulary) -> list[tuple[float, tuple[int,
                 path = path[1]
             found.append((behind, tuple(ids)))
             continue
-        steps = ((before[start] + score + behind, start, score + behind, (own, path)) for start, own, score in edges(word, end, words))
-        waiting = heapq.nlargest(n - len(found), [*steps, *waiting], key=itemgetter(0))
+        for start, own, score in edges(word, end, words):
+            heapq.heappush(waiting, (-(before[start] + score + behind), turn, start, score + behind, (own, path)))
+            turn += 1
+        if len(waiting) > MOST_WAITING:
+            waiting = heapq.nsmallest(n - len(found), waiting)
     return found
 
 
