@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from launchpulse.functions.dates import parse_release_date
 from launchpulse.functions.labels import compact_number_label
 from launchpulse.operators import catalog as cat
-from launchpulse.operators import changes, conform, features, profiling, ranking, reports, timeseries
+from launchpulse.operators import changes, conform, features, profiling, ranking, reports, similar, timeseries
 from launchpulse.operators.approx import approx_active_titles, approx_category_quantiles
 from launchpulse.session import use_utc
 from launchpulse.sources.tables import read_table
@@ -250,3 +250,7 @@ def momentum_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_platform_overrides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.repair_platform_overrides(read_table(spark, tables_dir, "platform_overrides"), _history(spark, tables_dir))
+
+
+def comparable_launches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.comparable_launches(_history(spark, tables_dir))
