@@ -91,7 +91,7 @@ def exact_quantiles(
     q_of_k = F.array(*[F.lit(q) for q in probs])[F.col("k")]
     pos = q_of_k * (F.col("n") - 1)
     ranked = ranked.withColumn("p_lo", F.floor(pos)).withColumn("p_hi", F.ceil(pos)).withColumn("frac", pos - F.floor(pos))
-    at = lambda p: F.min(F.when((F.col("lo_rank") <= F.col(p)) & (F.col(p) < F.col("hi_rank")), F.col("value")))
+    at = lambda p: F.min(F.when((F.col("lo_rank") <= F.col(p)) & (F.col(p) < F.col("hi_rank")), F.col("value")))
     per_k = ranked.groupBy(*g, "k").agg(
         at("p_lo").alias("v_lo"), at("p_hi").alias("v_hi"), F.first("frac").alias("frac")
     )

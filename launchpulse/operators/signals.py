@@ -57,7 +57,7 @@ def external_signals(responses: DataFrame, overrides: DataFrame, titles: DataFra
     if titles is None:
         titles = _titles_per_collection(pl.steam_app_details(responses))
     k = _keys(titles, overrides)
-    nonblank = lambda c: F.when(F.col(c) != "", F.col(c))
+    nonblank = lambda c: F.when(F.col(c) != "", F.col(c))
     k = k.select(
         "snapshot_ts",
         "name",
