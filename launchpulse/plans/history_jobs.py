@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from launchpulse.functions.dates import parse_release_date
 from launchpulse.functions.labels import compact_number_label
 from launchpulse.operators import catalog as cat
-from launchpulse.operators import changes, conform, features, profiling, ranking, reports, similar, timeseries
+from launchpulse.operators import changes, conform, features, gaps, lead_times, lookups, profiling, ranking, reports, similar, timeseries
 from launchpulse.operators.approx import approx_active_titles, approx_category_quantiles
-from launchpulse.session import use_utc
+from launchpulse.session import use_utc, work_dir
 from launchpulse.sources.tables import read_table
 
 
@@ -254,3 +254,19 @@ def repair_platform_overrides_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def comparable_launches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.comparable_launches(_history(spark, tables_dir))
+
+
+def fill_history_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history with its gaps filled to the session's work folder, and return what was filled."""
+    path = f"{work_dir(spark, 'filled-history')}/snapshot_history"
+    gaps.fill_history_gaps(_history(spark, tables_dir)).write.parquet(path)
+    return gaps.filled_gaps(spark.read.parquet(path))
+
+
+def signal_lead_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lead_times.signal_lead_times(_history(spark, tables_dir))
+
+
+def review_lookup_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return lookups.review_lookup_keys(*(read_table(spark, tables_dir, n) for n in ("api_responses", "platform_overrides")))
