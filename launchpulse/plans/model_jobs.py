@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchpulse.ml import models as mdl
 from launchpulse.ml import prepare as prep
-from launchpulse.ml import validation
+from launchpulse.ml import audience, validation
 from launchpulse.operators.features import launch_features
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources.tables import read_table
@@ -108,3 +108,8 @@ def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune the forest over the default grid and save the best pipeline in the session's work folder."""
     return validation.tune_forecast(_features(spark, tables_dir), os.path.join(work_dir(spark, "tuned-model"), "pipeline"))
+
+
+def audience_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return audience.audience_forecast(read_table(spark, tables_dir, "snapshot_history"))
