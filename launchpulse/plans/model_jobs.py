@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchpulse.ml import models as mdl
 from launchpulse.ml import prepare as prep
-from launchpulse.ml import audience, validation
+from launchpulse.ml import audience, monitoring, outlook, validation
 from launchpulse.operators.features import launch_features
 from launchpulse.session import use_utc, work_dir
 from launchpulse.sources.tables import read_table
@@ -113,3 +113,14 @@ def tune_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audience_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return audience.audience_forecast(read_table(spark, tables_dir, "snapshot_history"))
+
+
+def monitor_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitor the forecast over all months, with its models and finished months in a new work folder."""
+    use_utc(spark)
+    return monitoring.monitor_forecast(read_table(spark, tables_dir, "snapshot_history"), work_dir(spark, "monitoring"))
+
+
+def launch_outlook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return outlook.launch_outlook(read_table(spark, tables_dir, "snapshot_history"))
