@@ -10,10 +10,7 @@ from pyspark.sql.window import Window
 
 from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators.conform import clean_history
-
-def poll_order():
-    """Order of a title's polls: by time, then by the source's row id."""
-    return F.struct(F.col("timestamp"), F.col("seq"))
+from launchpulse.operators.features import poll_order
 
 
 def top_games_by_mean(history: DataFrame, n: int = 5, player_col: str = "player_count") -> DataFrame:
@@ -51,7 +48,7 @@ def top_game_series(
     labels = chosen.groupBy("app_id").agg(F.min_by("name", poll_order()).alias("label"), F.count("*").alias("_n")).where(
         F.col("_n") >= min_points
     )
-    return chosen.join(F.broadcast(labels.drop("_n")), "app_id").select(
+    return chosen.join(labels.drop("_n"), "app_id").select(
         "app_id", "label", "timestamp", F.col(player_col).alias("player_count"), "seq"
     )
 

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from launchpulse.functions.dates import bin_label, bin_step_sequence
 from launchpulse.operators.conform import clean_history
-
-def poll_order():
-    """Order of a title's polls: by time, then by the source's row id."""
-    return F.struct(F.col("timestamp"), F.col("seq"))
+from launchpulse.operators.features import poll_order
 
 
 def retention_metrics(history: DataFrame, player_col: str = "player_count") -> DataFrame:
