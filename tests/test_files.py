@@ -119,3 +119,13 @@ def test_incremental_merge_equals_batch_and_replay_is_harmless(spark):
     got = sorted(tuple(r) for r in current_features(spark, state).collect())
     exp = sorted(tuple(r) for r in launch_features(h).collect())
     assert got == exp
+
+
+def test_a_collection_makes_one_file(spark):
+    rows = [{"app_id": i, "timestamp": f"2025-01-0{1 + i % 2} 00:00:10"} for i in range(12)]
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "snapshots")
+    keys = spark.createDataFrame([("2025-01-01-00-00",), ("2025-01-02-00-00",), ("2025-01-02-00-00",)], "snapshot_key string")
+    back = snapshot_files.sink_snapshot_csv(history(spark, rows).repartition(4), out, keys)
+    assert sorted(r["app_id"] for r in back.collect()) == list(range(12))
+    for key in ("2025-01-01-00-00", "2025-01-02-00-00"):
+        assert len([f for f in os.listdir(f"{out}/snapshot_key={key}") if f.endswith(".csv")]) == 1
