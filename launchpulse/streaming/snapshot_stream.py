@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchpulse.functions.dates import snapshot_key
 from launchpulse.operators.signals import build_snapshot
+from launchpulse.session import folders_listed_together, tasks_kept_apart
 
 RESPONSES_SCHEMA = "seq bigint, snapshot_ts timestamp, source string, request_key string, ok boolean, body string"
 
@@ -28,19 +29,23 @@ def _upsert_batch(catalog: DataFrame, overrides: DataFrame, raw_dir: str, out_di
         keyed = batch.withColumn("snapshot_key", snapshot_key("snapshot_ts")).withColumn(
             "batch_id", F.lit(int(batch_id))
         )
-        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_key", "batch_id").parquet(raw_dir))
+        # A collection's rows meet in one task, so that they make one file and not one for each task.
+        with tasks_kept_apart(spark):
+            (keyed.hint("rebalance", "snapshot_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("snapshot_key", "batch_id").parquet(raw_dir))
         # Minute keys of the collections in this batch: a few per batch.
         touched = [r["snapshot_key"] for r in keyed.select("snapshot_key").distinct().collect()]
         touched = [k for k in touched if k is not None]
         if not touched:
             return
-        stored = spark.read.schema(RESPONSES_SCHEMA + ", snapshot_key string, batch_id int").parquet(raw_dir)
+        with folders_listed_together(spark):
+            stored = spark.read.schema(RESPONSES_SCHEMA + ", snapshot_key string, batch_id int").parquet(raw_dir)
         responses = stored.where(F.col("snapshot_key").isin(touched) & (F.col("batch_id") <= int(batch_id)))
         snap = build_snapshot(responses.drop("snapshot_key", "batch_id"), catalog, overrides)
-        (snap.withColumn("snapshot_key", snapshot_key("timestamp"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_key").parquet(out_dir))
+        with tasks_kept_apart(spark):
+            (snap.withColumn("snapshot_key", snapshot_key("timestamp")).hint("rebalance", "snapshot_key")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("snapshot_key").parquet(out_dir))
 
     return run
 
@@ -71,4 +76,5 @@ def start_snapshot_stream(
 def read_snapshots(spark: SparkSession, state_dir: str) -> DataFrame:
     from launchpulse.schemas import SNAPSHOT_NAMES
 
-    return spark.read.parquet(os.path.join(state_dir, "snapshots")).select(*SNAPSHOT_NAMES)
+    with folders_listed_together(spark):
+        return spark.read.parquet(os.path.join(state_dir, "snapshots")).select(*SNAPSHOT_NAMES)

@@ -1,10 +1,12 @@
 import datetime as dt
+import glob
 import os
 import tempfile
 
 from launchpulse.operators.conform import conform_history
 from launchpulse.sources.snapshot_files import read_history_table
-from launchpulse.streaming import history_stream
+from launchpulse.sources.tables import read_table
+from launchpulse.streaming import history_stream, snapshot_stream
 
 LANDED = history_stream.LANDED_SCHEMA
 
@@ -76,3 +78,16 @@ def test_summary_stream_equals_batch_rule(spark):
     assert (first["rows"], first["games"], first["total_players"], first["top_app_id"]) == (3, 3, 600, 3)
     batch = {r["window_start"]: r for r in history_stream.collection_summary(_frame(spark, rows)).collect()}
     assert {k: tuple(v) for k, v in batch.items()} == {k: tuple(v) for k, v in got.items()}
+
+
+def test_a_collection_lands_in_one_file_per_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    at = dt.datetime(2025, 3, 1, 0, 5)
+    # Made-up failed responses: only their storage matters here.
+    rows = [(i, at + dt.timedelta(hours=i % 2), "steam_players", str(i), False, None) for i in range(40)]
+    spark.createDataFrame(rows, snapshot_stream.RESPONSES_SCHEMA).repartition(5).write.parquet(f"{base}/landing/a")
+    catalog = spark.createDataFrame([], "category string, category_rank int, app_id bigint")
+    overrides = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "platform_overrides")
+    snapshot_stream.start_snapshot_stream(spark, f"{base}/landing/*", f"{base}/state", f"{base}/ckpt", catalog, overrides).awaitTermination()
+    files = glob.glob(f"{base}/state/responses/snapshot_key=*/batch_id=0/*.parquet")
+    assert len(files) == 2 and spark.read.parquet(*files).count() == 40
