@@ -123,6 +123,11 @@ def test_forest_predictions_within_train_range_and_repeatable(spark, trained):
     assert sorted((r["app_id"], r["prediction"]) for r in again) == sorted((r["app_id"], r["prediction"]) for r in rf)
 
 
+def test_forest_keeps_node_ids_with_the_rows(spark, trained):
+    assert trained[1][0]["random_forest"].stages[2].getCacheNodeIds()
+    assert spark.sparkContext.getCheckpointDir() is not None
+
+
 def test_importances_are_normalised(spark, trained):
     p, (pipelines, _, _) = trained
     df = mdl.feature_importances(spark, {k: pipelines[k] for k in ("random_forest", "gradient_boosting")}, p.features)
