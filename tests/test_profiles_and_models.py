@@ -124,8 +124,9 @@ def test_forest_predictions_within_train_range_and_repeatable(spark, trained):
 
 
 def test_forest_keeps_node_ids_with_the_rows(spark, trained):
-    assert trained[1][0]["random_forest"].stages[2].getCacheNodeIds()
-    assert spark.sparkContext.getCheckpointDir() is not None
+    forest = trained[1][0]["random_forest"].stages[2]
+    assert forest.folder.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert sorted(r["tree"] for r in forest.trees.select("tree").collect()) == list(range(20))
 
 
 def test_importances_are_normalised(spark, trained):
