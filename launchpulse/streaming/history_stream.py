@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchpulse.operators.conform import conform_history
 from launchpulse.schemas import SNAPSHOT_COLUMNS, ddl
-from launchpulse.sources.history_table import write_load
+from launchpulse.sources.history_table import write_batch
 
 LANDED_SCHEMA = ddl([(n, t) for n, t in SNAPSHOT_COLUMNS] + [("seq", "bigint"), ("landed_at", "timestamp")])
 
@@ -52,15 +52,14 @@ def start_history_ingest(
 ) -> StreamingQuery:
     """Append conformed landed rows to the stored history, which other loads may extend at the same time.
 
-    Each micro-batch is a load of its own, named by the checkpoint and the batch.  Only the first batch after a start can be
-    a repeated one, so only that one looks for rows that it stored before.
+    Each micro-batch is a load of its own, named by the checkpoint and the batch.  The table knows the last one that it stored.
     """
     stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
-    started: list[int] = []
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch.withColumn("load_id", F.lit(f"stream {stream} {batch_id}")), table_dir, repeated=not started)
-        started.append(batch_id)
+        # A new checkpoint in the same place is a new query, whose batches are not the old ones.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or stream
+        write_batch(batch.withColumn("load_id", F.lit(f"stream {stream} {batch_id}")), table_dir, query, batch_id)
 
     writer = (
         conform_history(landed_rows(spark, landing_dir, max_files_per_trigger)).writeStream.foreachBatch(add)
