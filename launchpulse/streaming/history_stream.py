@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchpulse.operators.conform import conform_history
 from launchpulse.schemas import SNAPSHOT_COLUMNS, ddl
+from launchpulse.session import folders_listed_together, tasks_kept_apart
 from launchpulse.sources.history_table import write_batch
 
 LANDED_SCHEMA = ddl([(n, t) for n, t in SNAPSHOT_COLUMNS] + [("seq", "bigint"), ("landed_at", "timestamp")])
@@ -102,7 +103,8 @@ def collection_summary(rows: DataFrame, window: str = "12 hours", grace: str = "
 def _part(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """One of the summary's tables; an empty one before its first rows."""
     try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
+        with folders_listed_together(spark):
+            return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -143,9 +145,12 @@ def start_collection_summary(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("app_id", "timestamp", "player_count", "landed_at").persist()
         counts = title_partials(batch, grace=grace).withColumn("closes", F.col("window_end") + F.expr(f"INTERVAL {grace}"))
-        _put(counts.withColumns({"closes_on": F.to_date("closes"), "batch_id": F.lit(batch_id)}), out_dir, "open", ["closes_on", "batch_id"])
+        counts = counts.withColumns({"closes_on": F.to_date("closes"), "batch_id": F.lit(batch_id)})
+        # The counts of a day meet in one task, so that they make one file and not one for each task.
+        with tasks_kept_apart(batch.sparkSession):
+            _put(counts.hint("rebalance", "closes_on"), out_dir, "open", ["closes_on", "batch_id"])
         before = _landed_until(spark, out_dir, batch_id - 1)
         until = max(before, batch.agg(F.max("landed_at")).first()[0] or before)
         _put(spark.createDataFrame([(until, batch_id)], "landed timestamp, batch_id int"), out_dir, "clock", ["batch_id"])

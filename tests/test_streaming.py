@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from launchpulse.operators.conform import conform_history
+from launchpulse.session import tasks_kept_apart
 from launchpulse.sources.snapshot_files import read_history_table
 from launchpulse.sources.tables import read_table
 from launchpulse.streaming import history_stream, snapshot_stream
@@ -80,6 +81,16 @@ def test_summary_stream_equals_batch_rule(spark):
     assert {k: tuple(v) for k, v in batch.items()} == {k: tuple(v) for k, v in got.items()}
 
 
+def test_open_windows_of_a_day_lie_in_one_file_per_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    _land(spark, _rows(), landing, "a")
+    with tasks_kept_apart(spark):  # as when each task has much data
+        history_stream.start_collection_summary(spark, landing + "/*", out, ckpt).awaitTermination()
+    days = glob.glob(f"{out}/open/closes_on=*/batch_id=0")
+    assert len(days) > 2 and all(len(glob.glob(f"{day}/*.parquet")) == 1 for day in days)
+
+
 def test_a_collection_lands_in_one_file_per_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     at = dt.datetime(2025, 3, 1, 0, 5)
